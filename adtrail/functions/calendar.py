@@ -3,7 +3,7 @@
 The labels follow the dashboard's formatting: lower-case English weekday and
 capitalised English month, each right-padded with spaces to 9 characters, and
 the week of the month in which days 1-7 are week 1. They are computed from the
-calendar date alone, so they do not depend on the session time zone or locale.
+calendar date alone; Spark formats names in English whatever the JVM locale.
 """
 
 from __future__ import annotations
@@ -11,14 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Weekday names in the order of Spark's dayofweek (1 = Sunday).
-WEEKDAY_NAMES = ("sunday", "monday", "tuesday", "wednesday", "thursday",
-                 "friday", "saturday")
-
-# Month names in calendar order (1 = January).
-MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July",
-               "August", "September", "October", "November", "December")
-
 LABEL_WIDTH = 9
 
 
@@ -33,9 +25,7 @@ def day_text(ts: Column | str) -> Column:
 
 def weekday_label(ts: Column | str) -> Column:
     """Lower-case English weekday padded to 9 characters, e.g. ``'monday   '``."""
-    day = F.to_date(_col(ts))
-    name = F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.dayofweek(day))
-    return F.rpad(name, LABEL_WIDTH, " ")
+    return F.rpad(F.lower(F.date_format(F.to_date(_col(ts)), "EEEE")), LABEL_WIDTH, " ")
 
 
 def week_of_month(ts: Column | str) -> Column:
@@ -46,9 +36,7 @@ def week_of_month(ts: Column | str) -> Column:
 
 def month_label(ts: Column | str) -> Column:
     """Capitalised English month padded to 9 characters, e.g. ``'June     '``."""
-    day = F.to_date(_col(ts))
-    name = F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(day))
-    return F.rpad(name, LABEL_WIDTH, " ")
+    return F.rpad(F.date_format(F.to_date(_col(ts)), "MMMM"), LABEL_WIDTH, " ")
 
 
 def month_text(ts: Column | str) -> Column:

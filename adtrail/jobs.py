@@ -362,3 +362,24 @@ def marketing_tables_quality_report(spark: SparkSession, tables_dir: str) -> Dat
     """Defect counts per table and check, written as a table."""
     t = load_tables(spark, tables_dir)
     return publish(spark, quality.quality_report(*t), "marketing_tables_quality_report")
+
+
+# --- landing and refresh ----------------------------------------------------
+
+def ingest_marketing_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the four raw tables as typed tables and report their row counts."""
+    from adtrail.plans.refresh import ingest
+    from adtrail.sources.outputs import output_root
+
+    _, counts = ingest(spark, tables_dir, output_root(spark))
+    return counts
+
+
+def marketing_reports_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild every attribution and dashboard report from one snapshot of the raw tables."""
+    from adtrail.plans.refresh import ingest, refresh_reports
+    from adtrail.sources.outputs import output_root
+
+    root = output_root(spark)
+    snapshot, _ = ingest(spark, tables_dir, root)
+    return refresh_reports(spark, snapshot, root)

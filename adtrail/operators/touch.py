@@ -78,8 +78,12 @@ def matchable_leads(leads: DataFrame) -> DataFrame:
 
 
 def latest_lead(leads: DataFrame) -> DataFrame:
-    """Each visitor's most recent lead (one row per visitor, all lead columns)."""
-    best = F.struct(*[F.col(c) for c in LEAD_COLUMNS])
+    """Each visitor's most recent lead (one row per visitor, all lead columns).
+
+    Leads created at the same instant are split by lead_id, then the other columns.
+    """
+    order = ("created_at", "lead_id", "amount", "closing_reason", "status_id")
+    best = F.struct(*[F.col(c) for c in order])
     return (matchable_leads(leads).groupBy("visitor_id").agg(F.max(best).alias("_l"))
             .select("visitor_id", *[F.col(f"_l.{c}").alias(c) for c in LEAD_COLUMNS]))
 
