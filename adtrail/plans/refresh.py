@@ -93,3 +93,12 @@ def refresh_reports(spark: SparkSession, snapshot: MarketingTables, root: str) -
     written = {name: write_run(build(snapshot), f"{root}/reports/{name}")
                for name, build in REFRESH_REPORTS.items()}
     return _counts(spark, written, "report", "row_count")
+
+
+def refresh_counts_sql() -> str:
+    """Reference SQL for the refresh's row counts, one subquery per report."""
+    from adtrail.plans.sql import report_sql
+
+    parts = [f"SELECT '{name}' AS report, count(*) AS row_count FROM (\n{report_sql(name)}\n)"
+             for name in REFRESH_REPORTS]
+    return "\nUNION ALL\n".join(parts)
