@@ -383,3 +383,55 @@ def marketing_reports_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     root = output_root(spark)
     snapshot, _ = ingest(spark, tables_dir, root)
     return refresh_reports(spark, snapshot, root)
+
+
+# --- streams ------------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    from adtrail.session import new_run_id
+    from adtrail.sources.outputs import output_root
+    return f"{output_root(spark)}/streams/{name}/run={new_run_id()}"
+
+
+def streaming_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend totals per platform and campaign-day key, from the ad tables read as streams."""
+    from adtrail.sources.tables import table_path
+    from adtrail.streaming import streams
+
+    root = _stream_root(spark, "daily_spend")
+    streams.start_daily_spend(spark, table_path(tables_dir, "vk_ads"),
+                              table_path(tables_dir, "ya_ads"), root).awaitTermination()
+    return streams.daily_spend_table(spark, root)
+
+
+def streaming_channel_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits and distinct visitors per day, source and medium, from visits read as a stream."""
+    from adtrail.sources.tables import table_path
+    from adtrail.streaming import streams
+
+    root = _stream_root(spark, "channel_traffic")
+    streams.start_channel_traffic(spark, table_path(tables_dir, "sessions"),
+                                  root).awaitTermination()
+    return streams.channel_traffic_table(spark, root)
+
+
+def streaming_last_paid_click(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The attribution table kept from visits and leads read as streams."""
+    from adtrail.sources.tables import table_path
+    from adtrail.streaming import streams
+
+    root = _stream_root(spark, "last_paid_click")
+    streams.start_last_paid_click(spark, table_path(tables_dir, "sessions"),
+                                  table_path(tables_dir, "leads"), root).awaitTermination()
+    return streams.last_paid_click_table(spark, root)
+
+
+def streaming_campaign_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign-day performance, spend counted once, from all four tables read as streams."""
+    from adtrail.sources.tables import TABLE_NAMES, table_path
+    from adtrail.streaming import streams
+
+    root = _stream_root(spark, "campaign_performance")
+    paths = {n: table_path(tables_dir, n) for n in TABLE_NAMES}
+    streams.start_campaign_performance(spark, paths, root).awaitTermination()
+    return streams.campaign_performance_table(spark, root)
