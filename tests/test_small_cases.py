@@ -104,7 +104,8 @@ def test_fanout_weights(tables):
     # unknown visitor's visit meets the same spend with no lead; d's beta visit meets
     # 200 of vk spend and one lead; d's alpha visit meets no spend.
     assert got["cpc"][0] == -20 * 1 * 3 + 2 * (300 * 2 * 2) + 300 * 2 * 1 + 200 * 1 * 1
-    assert got[None] == (None, None)
+    # e's direct visit (null medium) meets no spend; its later leads bring 30000.
+    assert got[None] == (None, 30000)
 
 
 def test_quality_report_counts(tables):
