@@ -51,10 +51,19 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**_OPTIONS).csv(path)
 
 
+# Stands for a quoted empty field while reading, so that it is not taken for null.
+_EMPTY_MARK = "\u0001"
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a CSV folder with every column as a string; an empty field is null."""
+    """Read a CSV folder with every column as a string.
+
+    An empty field is null and a quoted empty field (``""``) is empty text.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.options(**_OPTIONS).schema(schema).csv(path)
+    raw = spark.read.options(**{**_OPTIONS, "emptyValue": _EMPTY_MARK}).schema(schema).csv(path)
+    return raw.select([F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                       for c in columns])
 
 
 def export_and_verify(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
