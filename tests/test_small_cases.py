@@ -138,3 +138,17 @@ def test_spend_union_keeps_key_from_both_exports(tables):
     rows = ad_spend_union(tables.vk_ads, tables.ya_ads).where(
         F.col("campaign_date") == date(2023, 6, 3)).collect()
     assert sorted(r.total_cost for r in rows) == [300, 700]
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 60, 86400])
+def test_later_lead_totals_do_not_depend_on_bucket_width(tables, bucket_seconds):
+    from adtrail.operators.later_leads import later_lead_totals
+    leads = tables.leads.where(F.col("visitor_id").isNotNull()).select(
+        "visitor_id", "created_at", F.lit(1).alias("n"), F.col("amount").alias("amt"))
+    probes = tables.sessions.select("visitor_id", "visit_date", "medium")
+    base = sorted(map(tuple, later_lead_totals(probes, leads, ["n", "amt"]).collect()),
+                  key=repr)
+    other = sorted(map(tuple, later_lead_totals(probes, leads, ["n", "amt"],
+                                                bucket_seconds=bucket_seconds).collect()),
+                   key=repr)
+    assert base == other
