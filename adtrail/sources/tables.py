@@ -107,6 +107,49 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return conform(raw, SCHEMAS[name], name)
 
 
-def load_tables(spark: SparkSession, tables_dir: str) -> MarketingTables:
-    """Read all four raw tables from ``tables_dir``."""
-    return MarketingTables(*(read_table(spark, tables_dir, n) for n in TABLE_NAMES))
+class TableFolder:
+    """The four raw tables of a folder, each read and checked on first use.
+
+    Behaves like :class:`MarketingTables` (attributes, unpacking, indexing), but a
+    report that needs only visits and leads never lists or reads the spend files.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self._spark = spark
+        self._dir = tables_dir
+        self._read: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._read:
+            self._read[name] = read_table(self._spark, self._dir, name)
+        return self._read[name]
+
+    @property
+    def sessions(self) -> DataFrame:
+        return self._get("sessions")
+
+    @property
+    def leads(self) -> DataFrame:
+        return self._get("leads")
+
+    @property
+    def vk_ads(self) -> DataFrame:
+        return self._get("vk_ads")
+
+    @property
+    def ya_ads(self) -> DataFrame:
+        return self._get("ya_ads")
+
+    def __iter__(self):
+        return (self._get(n) for n in TABLE_NAMES)
+
+    def __getitem__(self, i: int) -> DataFrame:
+        return self._get(TABLE_NAMES[i])
+
+    def __len__(self) -> int:
+        return len(TABLE_NAMES)
+
+
+def load_tables(spark: SparkSession, tables_dir: str) -> TableFolder:
+    """The four raw tables of ``tables_dir``, read when first used."""
+    return TableFolder(spark, tables_dir)
