@@ -11,7 +11,7 @@ Two cost conventions exist:
   visitor, and twice when both exports hold the key. Counts and revenue are
   multiplied by the number of matching spend entries in the same way.
 * ``campaign_performance_cost_once``: each group's spend counted once from both
-  exports, in the layout of the committed campaign extract.
+  exports, in the layout of the campaign extract.
 """
 
 from __future__ import annotations

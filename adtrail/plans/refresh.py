@@ -96,7 +96,7 @@ def refresh_reports(spark: SparkSession, snapshot: MarketingTables, root: str) -
 
 
 def refresh_counts_sql() -> str:
-    """Reference SQL for the refresh's row counts, one subquery per report."""
+    """Plain SQL for the refresh's row counts, one subquery per report."""
     from adtrail.plans.sql import report_sql
 
     parts = [f"SELECT '{name}' AS report, count(*) AS row_count FROM (\n{report_sql(name)}\n)"

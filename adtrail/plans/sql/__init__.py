@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, one file per report, run by DuckDB in the tests.
+"""Plain SQL statements of the reports, one file per report, run by DuckDB in the tests.
 
 Each file states its report the plain way (all visit-lead pairs joined, every
 pair ranked, the undated ad joins materialised) over views named ``sessions``,
@@ -12,11 +12,11 @@ from importlib import resources
 
 
 def report_sql(name: str) -> str:
-    """The reference SQL of report ``name``."""
+    """The plain SQL statement of report ``name``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def reports_with_sql() -> list[str]:
-    """Names of all reports that have reference SQL."""
+    """Names of all reports that have a SQL statement."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
                   if p.name.endswith(".sql"))

@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every report with a plain SQL statement returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
