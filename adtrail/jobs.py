@@ -181,6 +181,11 @@ def lead_close_p90_by_medium(spark: SparkSession, tables_dir: str) -> DataFrame:
     return closing.close_days_percentile(_credited(spark, tables_dir), 0.9, ["utm_medium"])
 
 
+def lead_close_p90_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 90% closing time per ad source of the credited click."""
+    return closing.close_days_percentile(_credited(spark, tables_dir), 0.9, ["utm_source"])
+
+
 def approx_lead_close_p90(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based 90% closing time per UTM triple."""
     return closing.approx_close_days_percentile(_credited(spark, tables_dir), 0.9, UTM)
@@ -225,6 +230,21 @@ def spend_without_attributed_visitors(spark: SparkSession, tables_dir: str) -> D
         attribution.last_paid_visit(t.sessions, RULES))
 
 
+def campaign_spend_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per campaign and day: spend, spend to date and its share of the campaign total."""
+    from adtrail.plans.pacing import campaign_spend_pacing as pacing
+
+    t = load_tables(spark, tables_dir)
+    return pacing(t.vk_ads, t.ya_ads)
+
+
+def attributed_revenue_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credited purchases and revenue per month, week of month and medium."""
+    from adtrail.plans.pacing import attributed_revenue_by_week as weekly
+
+    return weekly(_mart(spark, tables_dir), RULES)
+
+
 # --- campaign performance ---------------------------------------------------
 
 def _full(spark: SparkSession, tables_dir: str, sources=None) -> DataFrame:

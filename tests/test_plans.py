@@ -23,6 +23,7 @@ LAZY = [
     "unit_economics_by_day", "daily_channel_funnel", "weekly_channel_funnel",
     "overall_conversion", "channel_cost_revenue_fanout", "channel_cost_revenue_once",
     "daily_cost_revenue", "daily_traffic_by_source", "approx_daily_channel_visitors",
+    "lead_close_p90_by_source", "campaign_spend_pacing", "attributed_revenue_by_week",
 ]
 
 
