@@ -44,6 +44,20 @@ def month_text(ts: Column | str) -> Column:
     return F.substring(day_text(ts), 1, 7)
 
 
+def _micros_of_day(ts: Column) -> Column:
+    return (F.hour(ts).cast("long") * 3_600_000_000 + F.minute(ts).cast("long") * 60_000_000
+            + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long"))
+
+
 def whole_days_between(start: Column | str, end: Column | str) -> Column:
-    """Completed 24-hour periods from ``start`` to ``end`` (23:00 to 01:00 two dates later is 1)."""
-    return F.timestamp_diff("DAY", _col(start), _col(end))
+    """Completed 24-hour periods from ``start`` to ``end`` (23:00 to 01:00 two dates later is 1).
+
+    Computed from calendar days and time of day, so the session time zone (and
+    its daylight-saving gaps) cannot shift a timestamp without zone.
+    """
+    s, e = _col(start), _col(end)
+    elapsed = (F.datediff(F.to_date(e), F.to_date(s)).cast("long") * 86_400_000_000
+               + _micros_of_day(e) - _micros_of_day(s))
+    day = F.lit(86_400_000_000)
+    # Floor division in whole numbers: elapsed minus its remainder divides exactly.
+    return ((elapsed - F.pmod(elapsed, day)) / day).cast("bigint")

@@ -72,3 +72,19 @@ def test_paying_flag_and_blank_zero(spark):
 def test_day_text_of_a_date(spark):
     df = spark.createDataFrame([(date(2023, 6, 1),)], "d date")
     assert df.select(day_text(F.col("d"))).first()[0] == "2023-06-01"
+
+
+def test_whole_days_ignore_the_session_time_zone(spark):
+    rows = [(datetime(2023, 3, 11, 23, 0), datetime(2023, 3, 12, 23, 0)),
+            (datetime(2023, 3, 12, 2, 30), datetime(2023, 3, 13, 2, 29, 59, 999999)),
+            (datetime(2023, 6, 1, 0, 0, 0, 1), datetime(2023, 6, 3, 0, 0))]
+    schema = T.StructType([T.StructField("a", T.TimestampNTZType()),
+                           T.StructField("b", T.TimestampNTZType())])
+    df = spark.createDataFrame(rows, schema)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r[0] for r in df.select(whole_days_between("a", "b")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [1, 0, 1]
