@@ -14,6 +14,10 @@ more:
 
 An update that dies before its commit leaves only unreferenced folders, so a
 retry starts again from the last commit. Nothing is ever deleted.
+
+Every ``snapshot_every`` commits, the commit also records the full current
+partition map of every table, so a reader replays only the commits after the
+latest such snapshot. Commits already read are kept in memory.
 """
 
 from __future__ import annotations
@@ -42,9 +46,11 @@ class Staged:
 class VersionedStore:
     """A folder of tables, each partitioned by the string column ``_part``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, snapshot_every: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.snapshot_every = snapshot_every
+        self._seen: dict[str, dict] = {}
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(
@@ -55,39 +61,51 @@ class VersionedStore:
     def _commit_dir(self):
         return self._Path(f"{self.root}/_commits")
 
+    def _read_json(self, path) -> dict:
+        jvm = self.spark.sparkContext._jvm
+        stream = self._fs.open(path)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return json.loads("".join(iter(reader.readLine, None)))
+        finally:
+            stream.close()
+
     def commits(self) -> list[dict]:
-        """All commits, oldest first."""
+        """The commits to replay, oldest first: the latest snapshot and those after it."""
         d = self._commit_dir()
         if not self._fs.exists(d):
             return []
-        names = sorted(s.getPath().getName() for s in self._fs.listStatus(d)
-                       if s.getPath().getName().endswith(".json"))
-        out = []
+        names = sorted(st.getPath().getName() for st in self._fs.listStatus(d)
+                       if st.getPath().getName().endswith(".json"))
         for name in names:
-            stream = self._fs.open(self._Path(d, name))
-            try:
-                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                text = "".join(iter(reader.readLine, None))
-            finally:
-                stream.close()
-            out.append(json.loads(text))
-        return out
+            if name not in self._seen:
+                self._seen[name] = self._read_json(self._Path(d, name))
+        ordered = [self._seen[n] for n in names]
+        last_full = max((i for i, c in enumerate(ordered) if c.get("snapshot")), default=0)
+        return ordered[last_full:]
+
+    def _all_batches(self) -> set[str]:
+        self.commits()
+        return {c["batch"] for c in self._seen.values()}
 
     def committed_batches(self) -> set[str]:
-        return {c["batch"] for c in self.commits()}
+        return self._all_batches()
+
+    def _partition_maps(self) -> dict[str, dict[str, str | None]]:
+        maps: dict[str, dict[str, str | None]] = {}
+        for c in self.commits():
+            if c.get("snapshot"):
+                maps = {t: dict(m) for t, m in c["snapshot"].items()}
+            for table, entry in c["tables"].items():
+                present = set(entry["present"])
+                parts = maps.setdefault(table, {})
+                for p in entry["replaces"]:
+                    parts[p] = f"{entry['path']}/{PART}={p}" if p in present else None
+        return maps
 
     def current(self, table: str) -> dict[str, str | None]:
         """Each partition of ``table`` mapped to its folder (None when emptied)."""
-        parts: dict[str, str | None] = {}
-        for c in self.commits():
-            entry = c["tables"].get(table)
-            if not entry:
-                continue
-            present = set(entry["present"])
-            for p in entry["replaces"]:
-                parts[p] = f"{entry['path']}/{PART}={p}" if p in present else None
-        return parts
+        return dict(self._partition_maps().get(table, {}))
 
     # -- reading and writing --------------------------------------------------
 
@@ -116,13 +134,18 @@ class VersionedStore:
 
     def commit(self, batch: str, staged: list[Staged]) -> int:
         """Make the staged tables visible together; returns the commit's sequence number."""
-        seq = len(self.commits())
-        body = json.dumps({
+        self.commits()
+        seq = len(self._seen)
+        record = {
             "seq": seq, "batch": batch,
             "tables": {s.table: {"path": s.path, "replaces": s.replaces,
                                  "present": sorted(set(s.present) & set(s.replaces))}
                        for s in staged},
-        }, ensure_ascii=False)
+        }
+        if seq and seq % self.snapshot_every == 0:
+            # The map as it was before this commit; this commit's tables apply on top.
+            record["snapshot"] = self._partition_maps()
+        body = json.dumps(record, ensure_ascii=False)
         target = self._Path(self._commit_dir(), f"{seq:010d}-{new_run_id()}.json")
         out = self._fs.create(target, False)
         try:

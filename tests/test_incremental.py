@@ -83,3 +83,20 @@ def test_a_failed_merge_can_be_repeated(spark, monkeypatch):
     mart, report = expected(t)
     assert_same_rows(rows(store.mart().select(*mart.columns)), rows(mart))
     assert_same_rows(rows(store.report().select(*report.columns)), rows(report))
+
+
+def test_snapshot_commits_keep_the_same_view(spark):
+    t = small_tables(spark)
+    root = tempfile.mkdtemp(prefix="adtrail-inc-")
+    store = AttributionStore(spark, root, buckets=2)
+    store.store.snapshot_every = 2
+    for i, visitor in enumerate(["a", "c", "d", "e"]):
+        store.apply(f"b{i}", t.sessions.where(F.col("visitor_id") == visitor),
+                    t.leads.where(F.col("visitor_id") == visitor))
+    fresh = AttributionStore(spark, root, buckets=2)
+    assert any(c.get("snapshot") for c in fresh.store.commits())
+    want = attribution.last_paid_click(
+        t.sessions.where(F.col("visitor_id").isin("a", "c", "d", "e")),
+        t.leads.where(F.col("visitor_id").isin("a", "c", "d", "e")))
+    assert_same_rows(rows(fresh.mart().select(*want.columns)), rows(want))
+    assert fresh.store.committed_batches() == {"b0", "b1", "b2", "b3"}
