@@ -10,6 +10,7 @@ and writes each report to its own folder as a new run.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,19 +80,32 @@ def _counts(spark: SparkSession, written: dict[str, str], label: str,
     return reduce(DataFrame.unionByName, parts)
 
 
-def ingest(spark: SparkSession, tables_dir: str, root: str) -> tuple[MarketingTables, DataFrame]:
+def _write_all(frames: dict[str, DataFrame], folder: str, parallel: int) -> dict[str, str]:
+    """Write each DataFrame to ``folder/<name>``; independent writes run as concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(write_run, df, f"{folder}/{name}")
+                   for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def ingest(spark: SparkSession, tables_dir: str, root: str,
+           parallel: int = 4) -> tuple[MarketingTables, DataFrame]:
     """Write the typed raw tables under ``root/tables``; return them and their row counts."""
     raw = load_tables(spark, tables_dir)
-    written = {name: write_run(df, f"{root}/tables/{name}")
-               for name, df in zip(TABLE_NAMES, raw)}
+    written = _write_all(dict(zip(TABLE_NAMES, raw)), f"{root}/tables", parallel)
     snapshot = MarketingTables(*(spark.read.parquet(written[n]) for n in TABLE_NAMES))
     return snapshot, _counts(spark, written, "table_name", "row_count")
 
 
-def refresh_reports(spark: SparkSession, snapshot: MarketingTables, root: str) -> DataFrame:
-    """Write every report of ``REFRESH_REPORTS`` under ``root/reports``; return row counts."""
-    written = {name: write_run(build(snapshot), f"{root}/reports/{name}")
-               for name, build in REFRESH_REPORTS.items()}
+def refresh_reports(spark: SparkSession, snapshot: MarketingTables, root: str,
+                    parallel: int = 4) -> DataFrame:
+    """Write every report of ``REFRESH_REPORTS`` under ``root/reports``; return row counts.
+
+    The reports are independent Spark jobs over the same snapshot, so up to
+    ``parallel`` of them are submitted at once and share the cluster.
+    """
+    frames = {name: build(snapshot) for name, build in REFRESH_REPORTS.items()}
+    written = _write_all(frames, f"{root}/reports", parallel)
     return _counts(spark, written, "report", "row_count")
 
 
