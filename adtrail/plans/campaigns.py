@@ -131,9 +131,11 @@ def groups_without_spend(mart: DataFrame, spend_once: DataFrame,
 
 def spend_without_visitors(spend_once: DataFrame, last_paid: DataFrame) -> DataFrame:
     """Spend keys that no visitor's credited visit (by day and triple) can receive."""
+    # One row per credited campaign-day, combined map-side, instead of one per visitor.
     credited = (last_paid.where(F.col("visit_date").isNotNull())
                 .select(F.to_date("visit_date").alias("_day"),
-                        *[F.col(c).alias(f"_v_{c}") for c in UTM]))
+                        *[F.col(c).alias(f"_v_{c}") for c in UTM])
+                .distinct())
     cond = spend_once["campaign_date"] == credited["_day"]
     for c in UTM:
         cond = cond & (spend_once[c] == credited[f"_v_{c}"])
