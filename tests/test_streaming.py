@@ -104,3 +104,23 @@ def test_a_replayed_micro_batch_is_not_counted_twice(spark):
     sink(batch, 0)
     got = store.read("spend", streams.SPEND_STREAM_SCHEMA)
     assert_same_rows(rows(got.select(*batch.columns)), rows(batch))
+
+
+def test_channel_traffic_stream_counts_late_visits_once(spark):
+    t = small_tables(spark)
+    base = tempfile.mkdtemp(prefix="adtrail-stream-")
+    src = make_sources(base, ["sessions"])
+    root = os.path.join(base, "out")
+    recent = F.col("visit_date") >= F.lit("2023-06-04")
+    land(t.sessions.where(recent), src["sessions"], "s1")
+    streams.start_channel_traffic(spark, src["sessions"], root).awaitTermination()
+    land(t.sessions.where(~recent | F.col("visit_date").isNull()), src["sessions"], "s2")
+    streams.start_channel_traffic(spark, src["sessions"], root).awaitTermination()
+    # A restart with no new files changes nothing.
+    streams.start_channel_traffic(spark, src["sessions"], root).awaitTermination()
+    got = streams.channel_traffic_table(spark, root)
+    want = (t.sessions.groupBy(F.to_date("visit_date").cast("string").alias("visit_date"),
+                               "source", "medium")
+            .agg(F.count(F.lit(1)).alias("visits"),
+                 F.count_distinct("visitor_id").alias("visitors")))
+    assert_same_rows(rows(got.select(*want.columns)), rows(want))
