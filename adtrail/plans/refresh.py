@@ -2,9 +2,10 @@
 
 ``ingest`` reads the four raw tables with their declared types (a missing
 column or a value that does not cast fails the job) and writes each as a typed
-Parquet table. ``refresh_reports`` builds each report from those written
-tables, so all of them see the same snapshot even while new raw files arrive,
-and writes each report to its own folder as a new run.
+Parquet table. ``refresh_reports`` first writes the snapshot's defect counts,
+then builds each report from those written tables, so all of them see the same
+snapshot even while new raw files arrive, and writes each report to its own
+folder as a new run.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from adtrail.config import DEFAULT_RULES
 from adtrail.operators.spend import ad_spend_once, ad_spend_union
 from adtrail.operators.touch import visits_with_later_leads
 from adtrail.plans import attribution, campaigns, channels, closing, economics, funnel
-from adtrail.plans import lifetime
+from adtrail.plans import lifetime, quality
 from adtrail.sources.outputs import write_run
 from adtrail.sources.tables import TABLE_NAMES, MarketingTables, load_tables
 
@@ -104,6 +105,9 @@ def refresh_reports(spark: SparkSession, snapshot: MarketingTables, root: str,
     The reports are independent Spark jobs over the same snapshot, so up to
     ``parallel`` of them are submitted at once and share the cluster.
     """
+    # Defect counts of the snapshot come first, so they are on record before
+    # any report built from it.
+    write_run(quality.quality_report(*snapshot), f"{root}/quality/marketing_tables_quality_report")
     frames = {name: build(snapshot) for name, build in REFRESH_REPORTS.items()}
     written = _write_all(frames, f"{root}/reports", parallel)
     return _counts(spark, written, "report", "row_count")
