@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.config import PAID_MEDIUMS
+from adtrail.operators.hot_keys import (DEFAULT_MAX_HOT_KEYS, DEFAULT_SPLIT_ROWS, grid_left,
+                                        grid_right, hot_keys)
 
 UTM = ("utm_source", "utm_medium", "utm_campaign")
 LEAD_COLUMNS = ("lead_id", "created_at", "amount", "closing_reason", "status_id")
@@ -120,20 +122,43 @@ def split_null_keys(df: DataFrame, keys: Iterable[str]) -> tuple[DataFrame, Data
 
 
 def visits_with_later_leads(visits: DataFrame, leads: DataFrame,
-                            lead_columns: Iterable[str] = LEAD_COLUMNS) -> DataFrame:
+                            lead_columns: Iterable[str] = LEAD_COLUMNS,
+                            split_rows: int = DEFAULT_SPLIT_ROWS,
+                            max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
     """Every visit paired with every lead of the same visitor created at or after it.
 
     A visit without such a lead stays once with null lead columns. Repeated rows
     on either side multiply the pairs, since the result is the pairs themselves.
+
+    A visitor with more than ``split_rows`` visits or leads is joined over a
+    grid of cells (see ``adtrail.operators.hot_keys``), so no single task holds
+    a busy visitor's rows. In a visitor split by its leads, a visit appears in
+    several cells; its unmatched row is kept only in cell column 0 and only when
+    the visit is later than all of the visitor's leads.
     """
     lead_columns = list(lead_columns)
+    visit_columns = visits.columns
     keyed, unkeyed = split_null_keys(visits, ["visitor_id", "visit_date"])
-    lead_side = matchable_leads(leads).select(
-        F.col("visitor_id").alias("_lv"), *lead_columns)
-    cond = ((keyed["visitor_id"] == lead_side["_lv"])
-            & (lead_side["created_at"] >= keyed["visit_date"]))
-    joined = keyed.join(lead_side, cond, "left").drop("_lv")
-    schema = {f.name: f.dataType for f in lead_side.schema.fields}
+    lead_rows = matchable_leads(leads).select("visitor_id", *lead_columns)
+    hot = hot_keys(keyed, lead_rows, "visitor_id", "created_at", split_rows, max_hot_keys)
+    if hot is None:
+        lead_side = lead_rows.withColumnRenamed("visitor_id", "_lv")
+        cond = ((keyed["visitor_id"] == lead_side["_lv"])
+                & (lead_side["created_at"] >= keyed["visit_date"]))
+        joined = keyed.join(lead_side, cond, "left").drop("_lv")
+    else:
+        left = grid_left(keyed, hot, "visitor_id")
+        right = (grid_right(lead_rows, hot, "visitor_id")
+                 .withColumnsRenamed({"visitor_id": "_lv", "_s1": "_r1", "_s2": "_r2"}))
+        cond = ((left["visitor_id"] == right["_lv"]) & (left["_s1"] == right["_r1"])
+                & (left["_s2"] == right["_r2"])
+                & (right["created_at"] >= left["visit_date"]))
+        single_column = F.coalesce(F.col("_m"), F.lit(1)) == 1
+        no_later_lead = (F.col("_s2") == 0) & (F.col("visit_date") > F.col("_last"))
+        joined = (left.join(right, cond, "left")
+                  .where(F.col("_lv").isNotNull() | single_column | no_later_lead)
+                  .select(*visit_columns, *lead_columns))
+    schema = {f.name: f.dataType for f in lead_rows.schema.fields}
     padded = unkeyed.select("*", *[F.lit(None).cast(schema[c]).alias(c)
                                    for c in lead_columns])
     return joined.unionByName(padded)
