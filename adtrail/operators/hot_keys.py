@@ -48,22 +48,25 @@ def hot_keys(left: DataFrame, right: DataFrame, key: str, right_time: str,
     """
     if split_rows < 1:
         raise ValueError("split_rows must be at least 1")
-    left_counts = (left.groupBy(key).agg(F.count(F.lit(1)).alias("_nl"))
-                   .where(F.col("_nl") > split_rows))
-    right_counts = (right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr"),
-                                           F.max(right_time).alias("_last"))
-                    .where(F.col("_nr") > split_rows))
-    hot = left_counts.join(right_counts, key, "full").select(
-        key,
-        F.ceil(F.coalesce(F.col("_nl"), F.lit(1)) / F.lit(split_rows)).cast("int").alias("_n"),
-        F.ceil(F.coalesce(F.col("_nr"), F.lit(1)) / F.lit(split_rows)).cast("int").alias("_m"),
-        "_last")
+    time_type = right.schema[right_time].dataType
+    # Both sides in one grouped count: a single shuffle of map-side partial counts.
+    sides = left.select(key, F.lit(1).alias("_l"), F.lit(0).alias("_r"),
+                        F.lit(None).cast(time_type).alias("_t")).unionByName(
+        right.select(key, F.lit(0).alias("_l"), F.lit(1).alias("_r"),
+                     F.col(right_time).alias("_t")))
+    counts = sides.groupBy(key).agg(F.sum("_l").alias("_nl"), F.sum("_r").alias("_nr"),
+                                    F.max("_t").alias("_last"))
+
+    def cells(count: str) -> Column:
+        return F.greatest(F.lit(1), F.ceil(F.col(count) / F.lit(split_rows))).cast("int")
+
+    hot = counts.where((F.col("_nl") > split_rows) | (F.col("_nr") > split_rows)).select(
+        key, cells("_nl").alias("_n"), cells("_nr").alias("_m"), "_last")
     # The size check: at most max_hot_keys + 1 small rows reach the driver.
     rows = hot.limit(max_hot_keys + 1).collect()
     if not rows or len(rows) > max_hot_keys:
         return None
     key_type = left.schema[key].dataType
-    time_type = right.schema[right_time].dataType
     schema = StructType([StructField(key, key_type), StructField("_n", IntegerType()),
                          StructField("_m", IntegerType()), StructField("_last", time_type)])
     return left.sparkSession.createDataFrame(rows, schema)
