@@ -245,6 +245,22 @@ def attributed_revenue_by_week(spark: SparkSession, tables_dir: str) -> DataFram
     return weekly(_mart(spark, tables_dir), RULES)
 
 
+def campaign_budget_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign-days spending more than twice the campaign's median daily spend."""
+    from adtrail.plans.monitoring import campaign_budget_alerts as alerts
+
+    t = load_tables(spark, tables_dir)
+    return alerts(t.vk_ads, t.ya_ads)
+
+
+def lead_response_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pipeline status: credited leads and whole days from the credited click."""
+    from adtrail.plans.monitoring import lead_response_by_status as by_status
+
+    t = load_tables(spark, tables_dir)
+    return by_status(attribution.credited_leads(t.sessions, t.leads, RULES))
+
+
 # --- campaign performance ---------------------------------------------------
 
 def _full(spark: SparkSession, tables_dir: str, sources=None) -> DataFrame:

@@ -66,6 +66,13 @@ def credited_purchases(sessions: DataFrame, leads: DataFrame,
     return credited.withColumn("days", whole_days_between("visit_date", "created_at"))
 
 
+def credited_leads(sessions: DataFrame, leads: DataFrame,
+                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Leads of every status at or after their visitor's latest paid visit, with whole days between."""
+    credited = credit_leads(leads, last_paid_visit(sessions, rules))
+    return credited.withColumn("days", whole_days_between("visit_date", "created_at"))
+
+
 def multi_lead_visitors(sessions: DataFrame, leads: DataFrame,
                         rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Visitors whose credited paid click is followed by two or more leads."""
