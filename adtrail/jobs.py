@@ -238,6 +238,14 @@ def campaign_spend_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pacing(t.vk_ads, t.ya_ads)
 
 
+def campaign_spend_share_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each campaign's share of the week's spend over all campaigns."""
+    from adtrail.plans.pacing import campaign_spend_share_by_week as share
+
+    t = load_tables(spark, tables_dir)
+    return share(t.vk_ads, t.ya_ads)
+
+
 def attributed_revenue_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credited purchases and revenue per month, week of month and medium."""
     from adtrail.plans.pacing import attributed_revenue_by_week as weekly

@@ -5,6 +5,12 @@ campaign's spend over the period had been spent by that day, so campaigns that
 burn their budget early stand out. It aggregates to one row per campaign-day
 first; the running total is a window over one campaign's days.
 
+``campaign_spend_share_by_week`` shows each campaign's share of a week's spend
+over all campaigns, so budget moving between campaigns stands out. The week
+totals have one row per month and week of month, a size set by the calendar,
+so they are broadcast to the campaign rows instead of shuffling every campaign
+into the handful of week partitions.
+
 ``attributed_revenue_by_week`` is the revenue side of the weekly funnel:
 purchases credited by last paid click, per month, week of month and medium of
 the credited visit.
@@ -41,6 +47,25 @@ def campaign_spend_pacing(vk_ads: DataFrame, ya_ads: DataFrame) -> DataFrame:
                         percent(F.col("spent_to_date"), F.col("_total")).alias("share_to_date"))
 
 
+def campaign_spend_share_by_week(vk_ads: DataFrame, ya_ads: DataFrame) -> DataFrame:
+    """Per month, week of month and UTM triple: spend, the week's spend and the share.
+
+    Both exports count; null spend is skipped. ``share`` is 100 times the
+    campaign's spend over the week's spend, exact to 2 places, null when either
+    is null or the week's spend is 0. Sorted by month and week, largest share first.
+    """
+    week = [month_text("campaign_date").alias("month"),
+            week_of_month("campaign_date").alias("number_of_week")]
+    weekly = (vk_ads.unionByName(ya_ads).groupBy(*week, *UTM)
+              .agg(F.sum("daily_spent").alias("spent")))
+    totals = weekly.groupBy("month", "number_of_week").agg(F.sum("spent").alias("week_spent"))
+    shared = weekly.join(F.broadcast(totals), ["month", "number_of_week"], "left")
+    return (shared.select("month", "number_of_week", *UTM, "spent", "week_spent",
+                          percent(F.col("spent"), F.col("week_spent")).alias("share"))
+            .orderBy(F.col("month").asc_nulls_last(), F.col("number_of_week").asc_nulls_last(),
+                     F.col("share").desc_nulls_last(), *UTM))
+
+
 def attributed_revenue_by_week(mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Credited purchases and revenue per month, week of month and medium of the credited visit."""
     purchase = F.col("status_id") == rules.purchase_status

@@ -24,7 +24,7 @@ LAZY = [
     "overall_conversion", "channel_cost_revenue_fanout", "channel_cost_revenue_once",
     "daily_cost_revenue", "daily_traffic_by_source", "approx_daily_channel_visitors",
     "lead_close_p90_by_source", "campaign_spend_pacing", "attributed_revenue_by_week",
-    "campaign_budget_alerts", "lead_response_by_status",
+    "campaign_budget_alerts", "lead_response_by_status", "campaign_spend_share_by_week",
 ]
 
 

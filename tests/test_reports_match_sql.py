@@ -12,7 +12,8 @@ from tests.conftest import data_dir
 # Reports whose order is total and part of the result.
 ORDERED = {"last_paid_click_top10", "last_paid_click_csv_export",
            "campaign_performance_top15", "campaign_performance_cost_once_top15",
-           "campaign_budget_alerts", "lead_response_by_status"}
+           "campaign_budget_alerts", "lead_response_by_status",
+           "campaign_spend_share_by_week"}
 
 DATASETS = ("sf0.01", "odd")
 
