@@ -14,9 +14,12 @@ from datetime import datetime, timedelta
 import pytest
 
 from adtrail.operators.hot_keys import hot_keys
-from adtrail.operators.touch import visits_with_later_leads
-from adtrail.sources.tables import LEADS_SCHEMA, SESSIONS_SCHEMA
+from adtrail.operators.touch import LEAD_COLUMNS, visits_with_later_leads
+from adtrail.plans.sql import report_sql
+from adtrail.sources.tables import LEADS_SCHEMA, SESSIONS_SCHEMA, load_tables
 from tests.builders import WON
+from tests.compare import assert_same_rows, duckdb_rows
+from tests.conftest import data_dir
 
 T0 = datetime(2023, 6, 1, 8, 0, 0)
 
@@ -100,3 +103,15 @@ def test_too_many_hot_keys_falls_back_to_a_plain_join(frames):
     got = Counter((r.visitor_id, r.visit_date, r.lead_id, r.created_at)
                   for r in pairs.collect())
     assert got == _brute_force(visits, leads)
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
+def test_grid_pairs_on_real_tables_equal_plain_sql(spark, dataset):
+    """Every visitor with more than two visits or leads goes through the grid."""
+    folder = data_dir(dataset)
+    t = load_tables(spark, folder)
+    pairs = visits_with_later_leads(t.sessions, t.leads, split_rows=2).select(
+        "visitor_id", "visit_date", "source", "medium", "campaign", *LEAD_COLUMNS)
+    cols, expected = duckdb_rows(folder, report_sql("visit_lead_pairs"))
+    assert pairs.columns == cols
+    assert_same_rows([tuple(r) for r in pairs.collect()], expected)
