@@ -12,6 +12,8 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from adtrail.operators.hot_keys import hot_keys
 from adtrail.operators.touch import LEAD_COLUMNS, visits_with_later_leads
@@ -115,3 +117,26 @@ def test_grid_pairs_on_real_tables_equal_plain_sql(spark, dataset):
     cols, expected = duckdb_rows(folder, report_sql("visit_lead_pairs"))
     assert pairs.columns == cols
     assert_same_rows([tuple(r) for r in pairs.collect()], expected)
+
+
+# Made-up rows: a few visitors (one of them null) and hours (some null), so keys
+# repeat heavily and every grid shape from 1 x 1 upwards occurs.
+_visitors = st.sampled_from(["a", "b", "c", None])
+_hours = st.one_of(st.none(), st.integers(min_value=0, max_value=6))
+
+
+@settings(max_examples=12, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(visit_keys=st.lists(st.tuples(_visitors, _hours), max_size=30),
+       lead_keys=st.lists(st.tuples(_visitors, _hours), max_size=30),
+       split_rows=st.integers(min_value=1, max_value=4))
+def test_grid_pairs_equal_brute_force_for_any_rows(spark, visit_keys, lead_keys, split_rows):
+    visits = [_visit(v, h) for v, h in visit_keys]
+    leads = [_lead(v, f"x{i}", h, i) for i, (v, h) in enumerate(lead_keys)]
+    visits_df = spark.createDataFrame(visits, SESSIONS_SCHEMA)
+    leads_df = spark.createDataFrame(leads, LEADS_SCHEMA)
+    pairs = visits_with_later_leads(visits_df, leads_df, split_rows=split_rows)
+    got = Counter((r.visitor_id, r.visit_date, r.lead_id, r.created_at)
+                  for r in pairs.select("visitor_id", "visit_date", "lead_id",
+                                        "created_at").collect())
+    assert got == _brute_force(visits, leads)
