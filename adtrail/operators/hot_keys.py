@@ -76,8 +76,12 @@ def _row_salt(columns: Iterable[str], cells: Column) -> Column:
     """A cell index in [0, cells) from a hash of the row and its position.
 
     The position (``monotonically_increasing_id``) spreads identical copies of a
-    row over the cells; it depends only on the input partition and the row's
-    place in it, so a recomputed task assigns the same cells again.
+    row over the cells. It depends only on the input partition and the row's
+    place in it, so a task recomputed after an executor loss assigns the same
+    cells again, provided its input arrives in the same order. A file scan does;
+    input that comes out of a shuffle should be put in a fixed order first
+    (``sortWithinPartitions`` on all columns), or a retried task could move a row
+    to another cell.
     """
     h = F.xxhash64(*[F.col(c) for c in columns], F.monotonically_increasing_id())
     return F.pmod(h, cells.cast(LongType())).cast("int")

@@ -134,7 +134,9 @@ def visits_with_later_leads(visits: DataFrame, leads: DataFrame,
     grid of cells (see ``adtrail.operators.hot_keys``), so no single task holds
     a busy visitor's rows. In a visitor split by its leads, a visit appears in
     several cells; its unmatched row is kept only in cell column 0 and only when
-    the visit is later than all of the visitor's leads.
+    the visit is later than all of the visitor's leads. Both inputs should be
+    file scans, or in a fixed order within partitions, so that a retried task
+    puts each row in the same cell (see ``hot_keys._row_salt``).
     """
     lead_columns = list(lead_columns)
     visit_columns = visits.columns
