@@ -45,7 +45,7 @@ def test_mart_picks_latest_paid_visit_and_a_later_lead(tables):
     assert mart["e"].lead_id == "0000000006"   # the most recent lead after the click
 
 
-def test_top10_order(tables):
+def test_top_ten_order(tables):
     mart = attribution.last_paid_click(tables.sessions, tables.leads)
     order = [r.visitor_id for r in attribution.top_by_amount(mart, 10).collect()]
     # a and d carry amounts; the rest have none and sort by visit date, undated last.
