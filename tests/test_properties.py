@@ -57,3 +57,14 @@ def test_cost_once_never_exceeds_spend_and_channel_cost_equals_it(odd):
     assert (once.agg(F.sum("total_cost")).first()[0] or 0) <= total
     by_medium = channels.channel_cost_revenue_once(mart, vk, ya)
     assert by_medium.agg(F.sum("adv_costs")).first()[0] == total
+
+
+def test_visit_copies_scale_pairs_but_not_visitors_or_leads(odd):
+    groups = {"utm_medium": F.col("medium")}
+    base = {r.utm_medium: r for r in funnel.funnel_counts(odd.sessions, odd.leads,
+                                                          groups).collect()}
+    tripled = odd.sessions.unionByName(odd.sessions).unionByName(odd.sessions)
+    for r in funnel.funnel_counts(tripled, odd.leads, groups).collect():
+        b = base[r.utm_medium]
+        assert (r.visitors_count, r.leads_count) == (b.visitors_count, b.leads_count)
+        assert (r.pairs, r.customers_count) == (3 * b.pairs, 3 * b.customers_count)
