@@ -50,3 +50,12 @@ def exact_ratio(numerator: Column | str, denominator: Column | str, scale: int =
 def percent(numerator: Column | str, denominator: Column | str) -> Column:
     """100 * numerator / denominator, exact, rounded half away from zero to 2 places."""
     return exact_ratio(numerator, denominator, scale=2, multiplier=100)
+
+
+def discrete_percentile(column: str, p: float) -> Column:
+    """The smallest observed value with at least share ``p`` of the values at or below it.
+
+    An aggregate (``percentile_disc``) whose state is one counter per distinct
+    value, merged map-side; the result is a whole number (bigint).
+    """
+    return F.expr(f"percentile_disc({float(p)}) WITHIN GROUP (ORDER BY {column})").cast("bigint")

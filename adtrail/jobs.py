@@ -395,6 +395,11 @@ def daily_traffic_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.daily_traffic_by_source(load_tables(spark, tables_dir).sessions, RULES)
 
 
+def paid_visit_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole days between a visitor's consecutive paid visits, per medium."""
+    return traffic.paid_visit_gap_days(load_tables(spark, tables_dir).sessions, RULES)
+
+
 def approx_daily_channel_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based distinct visitors per day and medium."""
     return traffic.approx_daily_channel_visitors(load_tables(spark, tables_dir).sessions)

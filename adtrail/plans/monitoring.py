@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtrail.functions.measures import exact_ratio
+from adtrail.functions.measures import discrete_percentile, exact_ratio
 from adtrail.operators.spend import UTM
 
 # Spend above this multiple of the campaign's median daily spend raises an alert.
@@ -50,10 +50,6 @@ def campaign_budget_alerts(vk_ads: DataFrame, ya_ads: DataFrame,
                      F.col("spend_to_median").desc_nulls_last(), *UTM))
 
 
-def _disc(p: float, column: str) -> F.Column:
-    return F.expr(f"percentile_disc({float(p)}) WITHIN GROUP (ORDER BY {column})").cast("bigint")
-
-
 def lead_response_by_status(credited: DataFrame) -> DataFrame:
     """Per ``status_id`` of credited leads: leads and whole days from the credited click.
 
@@ -68,8 +64,8 @@ def lead_response_by_status(credited: DataFrame) -> DataFrame:
                  F.count_distinct("lead_id").alias("distinct_leads"),
                  F.sum("days").alias("_sum_days"),
                  F.count("days").alias("_n_days"),
-                 _disc(0.5, "days").alias("median_days"),
-                 _disc(0.9, "days").alias("days_p90"),
+                 discrete_percentile("days", 0.5).alias("median_days"),
+                 discrete_percentile("days", 0.9).alias("days_p90"),
                  F.max("days").alias("max_days"))
             .select("status_id", "leads", "distinct_leads",
                     exact_ratio("_sum_days", "_n_days").alias("avg_days"),
