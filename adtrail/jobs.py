@@ -114,6 +114,11 @@ def first_touch_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
         lifetime.first_touch_won_pairs(t.sessions, t.leads, RULES))
 
 
+def first_to_last_touch_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole days from a visitor's first visit to their last paid click, per first medium."""
+    return lifetime.first_to_last_touch_days(load_tables(spark, tables_dir).sessions, RULES)
+
+
 def first_vs_last_touch_by_medium(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Won leads per medium credited by first visit against last paid click."""
     t = load_tables(spark, tables_dir)

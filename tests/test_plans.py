@@ -25,7 +25,7 @@ LAZY = [
     "daily_cost_revenue", "daily_traffic_by_source", "approx_daily_channel_visitors",
     "lead_close_p90_by_source", "campaign_spend_pacing", "attributed_revenue_by_week",
     "campaign_budget_alerts", "lead_response_by_status", "campaign_spend_share_by_week",
-    "paid_visit_gap_days",
+    "paid_visit_gap_days", "first_to_last_touch_days",
 ]
 
 

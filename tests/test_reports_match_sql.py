@@ -13,7 +13,8 @@ from tests.conftest import data_dir
 ORDERED = {"last_paid_click_top10", "last_paid_click_csv_export",
            "campaign_performance_top15", "campaign_performance_cost_once_top15",
            "campaign_budget_alerts", "lead_response_by_status",
-           "campaign_spend_share_by_week", "paid_visit_gap_days"}
+           "campaign_spend_share_by_week", "paid_visit_gap_days",
+           "first_to_last_touch_days"}
 
 DATASETS = ("sf0.01", "odd")
 
