@@ -56,9 +56,10 @@ def campaign_spend_share_by_week(vk_ads: DataFrame, ya_ads: DataFrame) -> DataFr
     """
     week = [month_text("campaign_date").alias("month"),
             week_of_month("campaign_date").alias("number_of_week")]
-    weekly = (vk_ads.unionByName(ya_ads).groupBy(*week, *UTM)
-              .agg(F.sum("daily_spent").alias("spent")))
-    totals = weekly.groupBy("month", "number_of_week").agg(F.sum("spent").alias("week_spent"))
+    spend = vk_ads.unionByName(ya_ads)
+    weekly = spend.groupBy(*week, *UTM).agg(F.sum("daily_spent").alias("spent"))
+    # Straight from the spend rows: each task combines its rows to a few weeks.
+    totals = spend.groupBy(*week).agg(F.sum("daily_spent").alias("week_spent"))
     shared = weekly.join(F.broadcast(totals), ["month", "number_of_week"], "left")
     return (shared.select("month", "number_of_week", *UTM, "spent", "week_spent",
                           percent(F.col("spent"), F.col("week_spent")).alias("share"))
