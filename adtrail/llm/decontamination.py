@@ -23,6 +23,7 @@ from adtrail.llm.words import ALPHANUMERIC, hashed_words, mix
 def benchmark_overlap(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text", window_words: int = 13, min_percent: int = 5,
+    hash_col: str | None = None,
 ) -> DataFrame:
     """How much of every document lies within windows of benchmark items.
 
@@ -33,7 +34,7 @@ def benchmark_overlap(
     ``items_sha256`` (of the ids of those items, sorted as strings and joined by
     commas) and ``contaminated`` (words are hit, and at least ``min_percent`` of
     all). Null texts have no words. Items without an id hit words but are not
-    listed. Other columns are not read.
+    listed. ``hash_col`` adds ``xxhash64`` of the text. Other columns are not read.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
     windows = stored(
@@ -62,6 +63,7 @@ def benchmark_overlap(
             F.col("id").alias(id_col), "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
             F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
             ((n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))).alias("contaminated"),
+            *([F.col("text_hash").alias(hash_col)] if hash_col else []),
         )
     )
 

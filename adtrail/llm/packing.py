@@ -179,8 +179,17 @@ def _packer(turn: int, capacity: int, length_col: str, groups: int, group_items:
     return packer
 
 
-def packed_documents(spark: SparkSession, tables: str, tokenizer_file: str | None = None, sequence_tokens: int = 4096) -> DataFrame:
+def packed_sequences(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> DataFrame:
+    """Every piece of ``docs``, with its token ids, and its place in a sequence (``sequence_id``, ``offset``)."""
+    pieces = stored(tokenized_pieces(docs, tokenizer_file, sequence_tokens, end_id, id_col, text_col, with_ids).withColumn("_row", F.monotonically_increasing_id()))
+    # Only lengths take part in the packing; the ids join their places afterwards.
+    return pieces.join(pack(pieces.select("_row", "length"), sequence_tokens).drop("length"), "_row").drop("_row")
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Place of every document's pieces in sequences of 4096 tokens; id 1 ends each document."""
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
-    return pack(stored(tokenized_pieces(docs, tokenizer_file, sequence_tokens, end_id=1)), sequence_tokens)
+    return packed_sequences(spark.read.parquet(f"{tables}/documents.parquet"), default_tokenizer(), with_ids=False)
