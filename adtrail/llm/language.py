@@ -154,15 +154,15 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return train_network(rows["text"], rows["lang"].to_pylist()) if rows.num_rows else None
 
 
-def identify_language(docs: DataFrame, network: ByteNetwork | None, text_col: str = "text") -> DataFrame:
-    """All rows and columns of ``docs`` with ``lang_pred`` and ``score``.
+def identify_language(docs: DataFrame, network: ByteNetwork | None, text_col: str = "text", lang_as: str = "lang_pred", score_as: str = "score") -> DataFrame:
+    """All rows and columns of ``docs`` with the language (``lang_as``) and its score (``score_as``).
 
     The score is the mean probability of the language over all windows of the
     whole text, weighted by their bytes. A text that is null or has no letter, and
     any text if there is no network, is ``und`` with score 0. Existing columns of
     these names are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop(lang_as, score_as)
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def predict(batches):
@@ -180,9 +180,9 @@ def identify_language(docs: DataFrame, network: ByteNetwork | None, text_col: st
                 here = letters[row : row + len(mean)]
                 names[row : row + len(mean)][here] = np.array(net.languages, object)[mean.argmax(axis=1)][here]
                 scores[row : row + len(mean)][here] = np.minimum(1, mean.max(axis=1))[here]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)], names=[*batch.schema.names, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)], names=[*batch.schema.names, lang_as, score_as])
 
-    return docs.mapInArrow(predict, docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema)
+    return docs.mapInArrow(predict, docs.withColumns({lang_as: F.lit(""), score_as: F.lit(0.0)}).schema)
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

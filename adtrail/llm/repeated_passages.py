@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.llm.shared import KeyFilter, arrow_rows, stored
+from adtrail.llm.shared import KeyFilter, arrow_rows, free_name, stored
 from adtrail.llm.words import Words, hashed_words, run_hashes
 
 LONG_SENTENCE = 16
@@ -80,17 +80,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     later = (
         texts.mapInArrow(_span_rows(min_sentences, min_words, KeyFilter(first.select("hash"))), schema)
         .join(first, "hash").where("struct(id, at) != first")
-        .groupBy("id").agg(F.collect_set(F.expr("at * 4294967296L + n")).alias("_removed"))
+        .groupBy("id").agg(F.collect_set(F.expr("at * 4294967296L + n")).alias("removed"))
     )
-    return docs.join(later, F.col(id_col).cast("long") == F.col("id"), "left").select(*[docs[c] for c in docs.columns], "_removed").mapInArrow(
-        _cutter(text_col), docs.withColumn("n_removed", F.lit(0).cast("long")).schema
+    own_id, removed = free_name(docs, "_id"), free_name(docs, "_removed")
+    return docs.join(later.toDF(own_id, removed), F.col(id_col).cast("long") == F.col(own_id), "left").drop(own_id).mapInArrow(
+        _cutter(text_col, removed), docs.withColumn("n_removed", F.lit(0).cast("long")).schema
     )
 
 
-def _cutter(text_col: str):
+def _cutter(text_col: str, removed_col: str):
     def cut(batches):
         for batch in batches:
-            removed = batch["_removed"]
+            removed = batch[removed_col]
             texts, counts = [], []
             for words in hashed_words(batch[text_col]):
                 rows = len(words.first) - 1
@@ -118,7 +119,7 @@ def _cutter(text_col: str):
             column = pa.chunked_array(texts, pa.large_string()).combine_chunks().cast(pa.string())
             column = pc.if_else(batch[text_col].is_valid(), column, None)
             columns = dict(zip(batch.schema.names, batch.columns, strict=True)) | {text_col: column, "n_removed": pa.array(np.concatenate(counts) if counts else [], pa.int64())}
-            columns.pop("_removed")
+            columns.pop(removed_col)
             yield pa.RecordBatch.from_pydict(columns)
 
     return cut

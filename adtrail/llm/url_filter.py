@@ -85,12 +85,12 @@ def rejected_templates(templates: DataFrame, smoothing: float = 5.0, least_purit
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> DataFrame:
-    """All rows and columns of ``pages`` with ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``.
+    """All rows and columns of ``pages`` with ``host``, ``path``, ``rule`` (null if none fits), ``verdict`` and ``template``.
 
     A url that is null or has no ``://`` has an empty host and path and is allowed.
     Existing columns of these names are replaced. ``rules`` has ``rule`` (host and path, as in ``example.com/de/``) and ``verdict`` (``allow`` or ``block``).
     """
-    pages = pages.drop(*{"host", "path", "rule", "verdict"} - {url_col})
+    pages = pages.drop(*{"host", "path", "rule", "verdict", "template"} - {url_col})
     pages = pages.withColumns({"host": host_of(F.col(url_col)), "path": path_of(F.col(url_col))})
     paths = pages.groupBy("host", "path").agg(F.count("*").alias("n"))
     fitting = F.expr("get(filter(rules, r -> startswith(path, r.start)), 0)")

@@ -15,14 +15,15 @@ from adtrail.llm.decontamination import benchmark_overlap
 from adtrail.llm.language import UNDETERMINED, identify_language, learn_languages
 from adtrail.llm.near_duplicates import near_duplicates
 from adtrail.llm.packing import default_tokenizer, packed_sequences
-from adtrail.llm.shared import stored
+from adtrail.llm.shared import free_name, stored
 from adtrail.llm.surrogates import replace_personal_data
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops texts without a letter, and those in which no language has at least half of the probability."""
-    found = identify_language(docs, learn_languages(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)).select(docs.columns)
+    language, score = free_name(docs, "lang_pred"), free_name(docs, "lang_score")
+    found = identify_language(docs, learn_languages(docs), lang_as=language, score_as=score)
+    return found.where((F.col(language) != UNDETERMINED) & (F.col(score) >= 0.5)).drop(language, score)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -39,8 +40,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents of which a twentieth or more are passages of benchmark items."""
     overlap = benchmark_overlap(docs, spark.read.parquet(f"{tables}/benchmark.parquet"), hash_col="text_hash")
-    found = overlap.where("contaminated").select(F.col("doc_id").alias("found_id"), "text_hash").distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("text") == F.col("text_hash")), "left_anti")
+    found_id, text_hash = free_name(docs, "found_id"), free_name(docs, "text_hash")
+    found = overlap.where("contaminated").select("doc_id", "text_hash").distinct().toDF(found_id, text_hash)
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col(found_id)) & (F.xxhash64("text") == F.col(text_hash)), "left_anti")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
