@@ -24,7 +24,7 @@ from adtrail.llm.words import hashed_words
 GROUP_ITEMS = 25_000
 MERGED_GROUPS = 8
 NEARLY_FULL = 0.995
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 
 class WordTokenizer:
@@ -45,7 +45,8 @@ class WordTokenizer:
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self._known) > CACHED_WORDS:
             self._forget()
-        ids = [x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # In small batches: what the tokenizer returns for a word takes far more memory than its ids.
+        ids = [x.ids for at in range(0, len(words), 4096) for x in self._tokenizer.encode_batch_fast(words[at : at + 4096], add_special_tokens=False)]
         size = np.fromiter(map(len, ids), np.int64, len(ids))
         first = len(self._ids) + np.cumsum(size) - size
         self._ids = np.concatenate([self._ids, np.fromiter((t for x in ids for t in x), np.uint32, int(size.sum()))])
