@@ -78,9 +78,10 @@ def visit_lead_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     pairs = visits_with_later_leads(t.sessions.select("visitor_id", "visit_date", "medium"),
                                     t.leads, ["lead_id", "created_at"])
-    return (pairs.select(F.to_date("visit_date").cast("string").alias("visit_date"),
-                         F.col("medium").alias("utm_medium"), "lead_id")
-            .orderBy(F.col("visit_date").asc_nulls_last()))
+    # Sorted by the full time first: a day's rows then spread over several sort tasks.
+    return (pairs.orderBy(F.col("visit_date").asc_nulls_last(), "visitor_id", "lead_id")
+            .select(F.to_date("visit_date").cast("string").alias("visit_date"),
+                    F.col("medium").alias("utm_medium"), "lead_id"))
 
 
 def unattributed_leads(spark: SparkSession, tables_dir: str) -> DataFrame:

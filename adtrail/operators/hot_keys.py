@@ -14,10 +14,9 @@ is copied to the ``n`` cell rows. Each left-right pair meets in exactly one cell
 so the result is exact. The copies add at most ``2 x left x right / split_rows``
 rows, less than the pairs themselves.
 
-The list of hot keys is small by construction: at most ``rows / split_rows``
-keys exceed the threshold. It is still counted before it is broadcast; when it
-is longer than ``max_hot_keys`` the caller gets nothing back and joins without
-a grid, leaving skew to AQE.
+At most ``rows / split_rows`` keys can exceed the threshold. When those are more
+than ``max_hot_keys``, the busiest ones are split, so the list that is broadcast
+stays short and any other key has fewer than ``rows / max_hot_keys`` rows.
 """
 
 from __future__ import annotations
@@ -44,7 +43,7 @@ def hot_keys(left: DataFrame, right: DataFrame, key: str, right_time: str,
     columns, from the right count) and ``_last`` (the latest ``right_time`` of
     the key, used to tell left rows that no right row can follow). Counting is a
     grouped count, combined on the map side before the shuffle. Returns None
-    when no key is hot or when more than ``max_hot_keys`` are.
+    when no key is hot.
     """
     if split_rows < 1:
         raise ValueError("split_rows must be at least 1")
@@ -60,11 +59,11 @@ def hot_keys(left: DataFrame, right: DataFrame, key: str, right_time: str,
     def cells(count: str) -> Column:
         return F.greatest(F.lit(1), F.ceil(F.col(count) / F.lit(split_rows))).cast("int")
 
-    hot = counts.where((F.col("_nl") > split_rows) | (F.col("_nr") > split_rows)).select(
-        key, cells("_nl").alias("_n"), cells("_nr").alias("_m"), "_last")
-    # The size check: at most max_hot_keys + 1 small rows reach the driver.
-    rows = hot.limit(max_hot_keys + 1).collect()
-    if not rows or len(rows) > max_hot_keys:
+    hot = counts.where((F.col("_nl") > split_rows) | (F.col("_nr") > split_rows))
+    # At most max_hot_keys small rows reach the driver, the busiest keys first.
+    rows = (hot.orderBy(F.greatest("_nl", "_nr").desc(), key).limit(max_hot_keys)
+            .select(key, cells("_nl").alias("_n"), cells("_nr").alias("_m"), "_last").collect())
+    if not rows:
         return None
     key_type = left.schema[key].dataType
     schema = StructType([StructField(key, key_type), StructField("_n", IntegerType()),

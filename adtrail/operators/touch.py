@@ -95,8 +95,8 @@ def credit_leads(leads: DataFrame, touches: DataFrame, time_col: str = "visit_da
     """Attach to each lead the visitor's single touch row if the lead is at or after it.
 
     ``touches`` holds at most one row per visitor (a latest or first visit), so
-    the join is many-to-one; the lead side streams and AQE can split it when one
-    visitor owns many leads. The touch's columns keep their names; the lead's
+    the join is many-to-one. A visitor's leads stay in one task, since the touches come
+    from an aggregate that Spark does not split. The touch's columns keep their names; the lead's
     ``visitor_id`` is kept.
     """
     lead_side = matchable_leads(leads)

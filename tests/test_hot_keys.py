@@ -95,12 +95,12 @@ def test_hot_key_list_and_grid_size(frames):
     assert hot == {"busy": (5, 2), "leady": (1, 2), "visity": (2, 1)}
 
 
-def test_too_many_hot_keys_falls_back_to_a_plain_join(frames):
+def test_the_busiest_keys_are_split_when_too_many_are_hot(frames):
     visits, leads, visits_df, leads_df = frames
     keyed = visits_df.where("visitor_id is not null and visit_date is not null")
     matchable = leads_df.where("visitor_id is not null and created_at is not null")
-    assert hot_keys(keyed, matchable, "visitor_id", "created_at", split_rows=1,
-                    max_hot_keys=2) is None
+    hot = hot_keys(keyed, matchable, "visitor_id", "created_at", split_rows=1, max_hot_keys=2)
+    assert {r.visitor_id for r in hot.collect()} == {"busy", "leady"}
     pairs = visits_with_later_leads(visits_df, leads_df, split_rows=1, max_hot_keys=2)
     got = Counter((r.visitor_id, r.visit_date, r.lead_id, r.created_at)
                   for r in pairs.collect())
