@@ -185,7 +185,7 @@ class AttributionStore:
             merged = merge_visitors(old.drop(PART).unionByName(partials.drop(PART)))
             staged.append(store.stage("visitors", merged.withColumn(PART, self._bucket()),
                                       touched))
-            new = spark.read.parquet(staged[-1].path).drop(PART)
+            new = spark.read.schema(VISITORS_SCHEMA).parquet(staged[-1].path).drop(PART)
 
             ids = partials.select(F.col("visitor_id").alias("_id"))
             def only_changed(df: DataFrame) -> DataFrame:
@@ -221,7 +221,7 @@ class AttributionStore:
             day_mart = kept_mart.unionByName(new_rows)
             staged.append(store.stage("mart", day_mart.withColumn(
                 PART, _day_part(F.col("visit_date"))), days))
-            day_mart = spark.read.parquet(staged[-1].path).drop(PART)
+            day_mart = spark.read.schema(MART_SCHEMA).parquet(staged[-1].path).drop(PART)
         else:
             day_mart = store.read("mart", MART_SCHEMA, days)
 
@@ -230,7 +230,7 @@ class AttributionStore:
         spend_now = store.read("spend", SPEND_SCHEMA, untouched)
         if spend_tables:
             spend_now = spend_now.unionByName(
-                spark.read.parquet(spend_tables[0].path).drop(PART))
+                spark.read.schema(SPEND_SCHEMA).parquet(spend_tables[0].path).drop(PART))
         spend_once = spend_now.groupBy(*SPEND_KEY).agg(F.sum("spent").alias("total_cost"))
 
         report = campaign_performance_cost_once(day_mart, spend_once, self.rules)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,54 +23,58 @@ from adtrail.operators.spend import ad_spend_once, ad_spend_union
 from adtrail.operators.touch import visits_with_later_leads
 from adtrail.plans import attribution, campaigns, channels, closing, economics, funnel
 from adtrail.plans import lifetime, quality
-from adtrail.sources.outputs import write_run
+from adtrail.sources.outputs import retire_earlier_runs, write_run
 from adtrail.sources.tables import TABLE_NAMES, MarketingTables, load_tables
 
 R = DEFAULT_RULES
 
 
-def _mart(t: MarketingTables, sources=None) -> DataFrame:
-    return attribution.last_paid_click(t.sessions, t.leads, R, sources)
+class Snapshot(NamedTuple):
+    """The landed tables, and the attribution tables that several reports are built from."""
 
+    tables: MarketingTables
+    mart: DataFrame
+    platform_mart: DataFrame
 
-def _full(t: MarketingTables, sources=None) -> DataFrame:
-    return campaigns.campaign_performance(_mart(t, sources), ad_spend_union(t.vk_ads, t.ya_ads), R)
+    def full(self, mart: DataFrame) -> DataFrame:
+        return campaigns.campaign_performance(
+            mart, ad_spend_union(self.tables.vk_ads, self.tables.ya_ads), R)
 
+    def once(self, mart: DataFrame) -> DataFrame:
+        return campaigns.campaign_performance_cost_once(
+            mart, ad_spend_once(self.tables.vk_ads, self.tables.ya_ads), R)
 
-def _once(t: MarketingTables, sources=None) -> DataFrame:
-    return campaigns.campaign_performance_cost_once(
-        _mart(t, sources), ad_spend_once(t.vk_ads, t.ya_ads), R)
 
-
-def _timeline(t: MarketingTables) -> DataFrame:
-    pairs = visits_with_later_leads(t.sessions.select("visitor_id", "visit_date", "medium"),
-                                    t.leads, ["lead_id", "created_at"])
+def _timeline(s: Snapshot) -> DataFrame:
+    pairs = visits_with_later_leads(
+        s.tables.sessions.select("visitor_id", "visit_date", "medium"),
+        s.tables.leads, ["lead_id", "created_at"])
     return pairs.select(F.to_date("visit_date").cast("string").alias("visit_date"),
                         F.col("medium").alias("utm_medium"), "lead_id")
 
 
-# The reports a refresh rebuilds, in the order they are written.
-REFRESH_REPORTS: dict[str, Callable[[MarketingTables], DataFrame]] = {
-    "last_paid_click_mart": _mart,
-    "last_paid_click_top10": lambda t: attribution.top_by_amount(_mart(t), 10),
-    "campaign_performance_full": _full,
-    "campaign_performance_top15": lambda t: campaigns.top_revenue(_full(t), 15),
-    "campaign_performance_cost_once": _once,
-    "platform_performance": lambda t: _full(t, R.platform_sources),
-    "platform_performance_cost_once": lambda t: _once(t, R.platform_sources),
-    "daily_channel_funnel": lambda t: funnel.daily_channel_funnel(t.sessions, t.leads),
-    "overall_conversion": lambda t: funnel.overall_conversion(t.sessions, t.leads,
-                                                              R.organic_medium),
-    "channel_cost_revenue_fanout": lambda t: channels.channel_cost_revenue_fanout(*t),
-    "channel_cost_revenue_once": lambda t: channels.channel_cost_revenue_once(
-        _mart(t), t.vk_ads, t.ya_ads, R),
-    "first_touch_lifetime": lambda t: lifetime.first_touch_lifetime(
-        lifetime.first_touch_won_pairs(t.sessions, t.leads, R)),
+# The reports a refresh builds once the attribution table is written.
+REFRESH_REPORTS: dict[str, Callable[[Snapshot], DataFrame]] = {
+    "last_paid_click_top10": lambda s: attribution.top_by_amount(s.mart, 10),
+    "campaign_performance_full": lambda s: s.full(s.mart),
+    "campaign_performance_top15": lambda s: campaigns.top_revenue(s.full(s.mart), 15),
+    "campaign_performance_cost_once": lambda s: s.once(s.mart),
+    "platform_performance": lambda s: s.full(s.platform_mart),
+    "platform_performance_cost_once": lambda s: s.once(s.platform_mart),
+    "daily_channel_funnel": lambda s: funnel.daily_channel_funnel(
+        s.tables.sessions, s.tables.leads),
+    "overall_conversion": lambda s: funnel.overall_conversion(
+        s.tables.sessions, s.tables.leads, R.organic_medium),
+    "channel_cost_revenue_fanout": lambda s: channels.channel_cost_revenue_fanout(*s.tables),
+    "channel_cost_revenue_once": lambda s: channels.channel_cost_revenue_once(
+        s.mart, s.tables.vk_ads, s.tables.ya_ads, R),
+    "first_touch_lifetime": lambda s: lifetime.first_touch_lifetime(
+        lifetime.first_touch_won_pairs(s.tables.sessions, s.tables.leads, R)),
     "visit_lead_timeline": _timeline,
-    "unit_economics_by_source": lambda t: economics.unit_economics(
-        _once(t, R.platform_sources), ["utm_source"]),
-    "lead_close_p90": lambda t: closing.close_days_percentile(
-        attribution.credited_purchases(t.sessions, t.leads, R), 0.9),
+    "unit_economics_by_source": lambda s: economics.unit_economics(
+        s.once(s.platform_mart), ["utm_source"]),
+    "lead_close_p90": lambda s: closing.close_days_percentile(
+        attribution.credited_purchases(s.tables.sessions, s.tables.leads, R), 0.9),
 }
 
 
@@ -86,7 +91,10 @@ def _write_all(frames: dict[str, DataFrame], folder: str, parallel: int) -> dict
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = {name: pool.submit(write_run, df, f"{folder}/{name}")
                    for name, df in frames.items()}
-        return {name: f.result() for name, f in futures.items()}
+        written = {name: f.result() for name, f in futures.items()}
+    for path in written.values():
+        retire_earlier_runs(next(iter(frames.values())).sparkSession, path)
+    return written
 
 
 def ingest(spark: SparkSession, tables_dir: str, root: str,
@@ -108,15 +116,14 @@ def refresh_reports(spark: SparkSession, snapshot: MarketingTables, root: str,
     # Defect counts of the snapshot come first, so they are on record before
     # any report built from it.
     write_run(quality.quality_report(*snapshot), f"{root}/quality/marketing_tables_quality_report")
-    frames = {name: build(snapshot) for name, build in REFRESH_REPORTS.items()}
-    written = _write_all(frames, f"{root}/reports", parallel)
+    mart, platform_mart = (
+        attribution.last_paid_click(snapshot.sessions, snapshot.leads, R, sources)
+        for sources in (None, R.platform_sources))
+    # Both versions of the attribution table are computed once; the other reports read them.
+    written = _write_all({"last_paid_click_mart": mart}, f"{root}/reports", parallel)
+    platform = _write_all({"platform_mart": platform_mart}, f"{root}/work", parallel)
+    ready = Snapshot(snapshot, spark.read.parquet(written["last_paid_click_mart"]),
+                     spark.read.parquet(platform["platform_mart"]))
+    frames = {name: build(ready) for name, build in REFRESH_REPORTS.items()}
+    written |= _write_all(frames, f"{root}/reports", parallel)
     return _counts(spark, written, "report", "row_count")
-
-
-def refresh_counts_sql() -> str:
-    """Plain SQL for the refresh's row counts, one subquery per report."""
-    from adtrail.plans.sql import report_sql
-
-    parts = [f"SELECT '{name}' AS report, count(*) AS row_count FROM (\n{report_sql(name)}\n)"
-             for name in REFRESH_REPORTS]
-    return "\nUNION ALL\n".join(parts)

@@ -49,6 +49,19 @@ def write_run(df: DataFrame, folder: str, partition_by: list[str] | None = None)
     return path
 
 
+def retire_earlier_runs(spark: SparkSession, path: str) -> None:
+    """Hide the runs before ``path``, so that reading its parent folder gives this run's rows only.
+
+    Nothing is deleted: Spark skips folders whose names begin with an underscore and hold no ``=``.
+    """
+    folder, _, name = path.rpartition("/")
+    fs, _, jvm = _fs(spark, folder)
+    for run in finished_runs(spark, folder):
+        old = jvm.org.apache.hadoop.fs.Path(run)
+        if old.getName() < name:
+            fs.rename(old, jvm.org.apache.hadoop.fs.Path(old.getParent(), f"_{old.getName().replace('=', '-')}"))
+
+
 def publish(spark: SparkSession, df: DataFrame, name: str,
             root: str | None = None) -> DataFrame:
     """Write ``df`` as the table ``name`` and return the written table.

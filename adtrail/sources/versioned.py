@@ -16,8 +16,8 @@ An update that dies before its commit leaves only unreferenced folders, so a
 retry starts again from the last commit. Nothing is ever deleted.
 
 Every ``snapshot_every`` commits, the commit also records the full current
-partition map of every table, so a reader replays only the commits after the
-latest such snapshot. Commits already read are kept in memory.
+partition map of every table, so a reader applies only the commits after the
+latest such snapshot. It still opens every commit file once, and keeps it in memory.
 """
 
 from __future__ import annotations
@@ -146,10 +146,14 @@ class VersionedStore:
             # The map as it was before this commit; this commit's tables apply on top.
             record["snapshot"] = self._partition_maps()
         body = json.dumps(record, ensure_ascii=False)
-        target = self._Path(self._commit_dir(), f"{seq:010d}-{new_run_id()}.json")
-        out = self._fs.create(target, False)
+        # Written under another name first: a commit that appears is always complete.
+        name = f"{seq:010d}-{new_run_id()}.json"
+        target, unfinished = (self._Path(self._commit_dir(), n) for n in (name, f"_{name}.tmp"))
+        out = self._fs.create(unfinished, False)
         try:
             out.write(bytearray(body.encode("utf-8")))
         finally:
             out.close()
+        if not self._fs.rename(unfinished, target):
+            raise OSError(f"could not finish the commit {target}")
         return seq
