@@ -1,9 +1,9 @@
 """Hierarchical best-fit packing of tokenized documents into fixed-length sequences.
 
-Documents are cut only where they are longer than a sequence. The pieces are
-packed best-fit, largest first, within groups of bounded size. Nearly full
-sequences are final; the others become items themselves and are packed again
-in groups merged from several, until one group is left.
+Documents are cut only where they are longer than a sequence. Every partition
+packs its own pieces best-fit, largest first, as it tokenizes them. Nearly full
+sequences are final and stay where they are; the others become items themselves
+and are packed again in groups merged from several, until one group is left.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from adtrail.llm.shared import arrow_rows, stored
 from adtrail.llm.words import hashed_words
 
+HELD_TOKENS = 4_000_000
 GROUP_ITEMS = 25_000
 MERGED_GROUPS = 8
 NEARLY_FULL = 0.995
@@ -83,13 +84,8 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int, end_id: int, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
-    """Every text as pieces of at most ``sequence_tokens`` ids, all but the last of exactly that length.
-
-    ``ids_crc32`` is the checksum of the ids as little-endian 32-bit numbers;
-    ``with_ids`` adds the ids themselves. A null or empty text is its end id alone.
-    """
-    id_type = docs.schema[id_col].dataType.simpleString()
+def _pieces(tokenizer_file: str, sequence_tokens: int, end_id: int, with_ids: bool):
+    """Makes batches of pieces, of at most ``sequence_tokens`` ids each, from batches of texts."""
 
     def pieces(batches):
         for batch in batches:
@@ -112,8 +108,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int,
 
             yield from arrow_rows([batch], columns, make)
 
-    schema = f"id {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(pieces, schema).withColumnRenamed("id", id_col)
+    return pieces
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,53 +133,101 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def pack(pieces: DataFrame, sequence_tokens: int, length_col: str = "length", group_items: int = GROUP_ITEMS) -> DataFrame:
-    """All rows and columns of ``pieces`` with a ``sequence_id`` and an ``offset``; rows of a sequence follow each other without gaps.
-
-    Lengths are from 1 to ``sequence_tokens``. The result differs between runs
-    only where equal pieces change places. A merged group goes on with at most
+def _placed(batches, capacity: int, held_tokens: int):
+    """The pieces of one partition with their places in sequences, packed whenever ``held_tokens`` are waiting."""
+    waiting, tokens, used = [], 0, 0
+
+    def places():
+        sizes = np.concatenate([batch["length"].to_numpy() for batch in waiting])
+        bins, offsets = best_fit(sizes, capacity)
+        is_open = np.bincount(bins, sizes) < NEARLY_FULL * capacity
+        first = 0
+        for batch in waiting:
+            here = slice(first, first + batch.num_rows)
+            first = here.stop
+            columns = {"sequence_id": used + bins[here], "offset": offsets[here], "is_open": is_open[bins[here]]}
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, columns.values())], names=[*batch.schema.names, *columns])
+        return used + len(is_open)
+
+    for batch in batches:
+        waiting.append(batch)
+        tokens += int(batch["length"].to_numpy().sum())
+        if tokens >= held_tokens:
+            used = yield from places()
+            waiting, tokens = [], 0
+    if waiting:
+        yield from places()
+
+
+def merge_open_sequences(items: DataFrame, sequence_tokens: int, group_items: int = GROUP_ITEMS) -> DataFrame:
+    """Packs ``items`` (``item``, ``length``) in rounds; returns ``item, sequence_id, offset``.
+
+    Lengths are from 1 to ``sequence_tokens``. A merged group goes on with at most
     ``group_items`` open sequences, the emptiest, so that no task outgrows its
-    memory; fuller ones are final then. Existing columns of these names are replaced.
+    memory; fuller ones are final then.
     """
-    rows = pieces.drop("sequence_id", "offset")
-    groups = max(1, -(-rows.count() // group_items))
-    order = F.xxhash64(*rows.columns)
-    rows = rows.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long"), "_group": F.pmod(order, F.lit(groups)).cast("int"), "_open": F.lit(True), "_order": order})
-    # Ids of the first items have to be the same in every later read.
-    rows, done, turn = stored(rows), [], 0
+    groups = max(1, -(-items.count() // group_items))
+    order = F.xxhash64("item")
+    rows = items.select(
+        "item", "length", F.col("item").alias("sequence_id"), F.lit(0).cast("long").alias("offset"),
+        F.pmod(order, F.lit(groups)).cast("int").alias("group"), F.lit(True).alias("is_open"), order.alias("order"),
+    )
+    done, turn = [], 1
     while True:
-        rows = stored(rows.groupBy("_group").applyInPandas(_packer(turn, sequence_tokens, length_col, groups, group_items), rows.schema))
+        rows = stored(rows.groupBy("group").applyInPandas(_packer(turn, sequence_tokens, group_items), rows.schema))
         if groups == 1:
             done.append(rows)
             break
-        done.append(rows.where("not _open"))
-        rows, groups, turn = rows.where("_open").withColumn("_group", F.floor(F.col("_group") / MERGED_GROUPS).cast("int")), -(-groups // MERGED_GROUPS), turn + 1
+        done.append(rows.where("not is_open"))
+        rows, groups, turn = rows.where("is_open").withColumn("group", F.floor(F.col("group") / MERGED_GROUPS).cast("int")), -(-groups // MERGED_GROUPS), turn + 1
     packed = done[0]
     for more in done[1:]:
         packed = packed.unionByName(more)
-    return packed.drop("_group", "_open", "_order")
+    return packed.select("item", "sequence_id", "offset")
 
 
-def _packer(turn: int, capacity: int, length_col: str, groups: int, group_items: int):
+def _packer(turn: int, capacity: int, group_items: int):
     def packer(rows: pd.DataFrame) -> pd.DataFrame:
-        group = int(rows["_group"].iloc[0])
-        items = rows.groupby("sequence_id").agg(size=(length_col, "sum"), order=("_order", "min")).sort_values(["size", "order"])
+        group = int(rows["group"].iloc[0])
+        items = rows.groupby("sequence_id").agg(size=("length", "sum"), order=("order", "min")).sort_values(["size", "order"])
         bins, offsets = best_fit(items["size"].to_numpy(), capacity)
         fill = np.bincount(bins, items["size"].to_numpy()).astype(np.int64)
         open_bins = fill < NEARLY_FULL * capacity
         fullest_first = np.flatnonzero(open_bins)[np.argsort(-fill[open_bins], kind="stable")]
         open_bins[fullest_first[: max(0, len(fullest_first) - group_items // MERGED_GROUPS)]] = False
         item = items.index.get_indexer(rows["sequence_id"])
-        return rows.assign(sequence_id=(turn << 56) + (group << 24) + bins[item], offset=rows["offset"] + offsets[item], _open=open_bins[bins[item]])
+        # The turn is in the highest bits; sequences that partitions packed themselves have turn 0.
+        return rows.assign(sequence_id=(turn << 56) + (group << 24) + bins[item], offset=rows["offset"] + offsets[item], is_open=open_bins[bins[item]])
 
     return packer
 
 
-def packed_sequences(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> DataFrame:
-    """Every piece of ``docs``, with its token ids, and its place in a sequence (``sequence_id``, ``offset``)."""
-    pieces = stored(tokenized_pieces(docs, tokenizer_file, sequence_tokens, end_id, id_col, text_col, with_ids).withColumn("_row", F.monotonically_increasing_id()))
-    # Only lengths take part in the packing; the ids join their places afterwards.
-    return pieces.join(pack(pieces.select("_row", "length"), sequence_tokens).drop("length"), "_row").drop("_row")
+def packed_sequences(
+    docs: DataFrame, tokenizer_file: str, sequence_tokens: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text",
+    with_ids: bool = True, held_tokens: int = HELD_TOKENS, group_items: int = GROUP_ITEMS,
+) -> DataFrame:
+    """Every text as pieces of at most ``sequence_tokens`` ids, each with its place in a sequence.
+
+    All pieces of a text but the last have exactly that length. Pieces of a
+    sequence (``sequence_id``) follow each other by ``offset`` without gaps.
+    ``ids_crc32`` is the checksum of the ids as little-endian 32-bit numbers;
+    ``with_ids`` adds the ids themselves. A null or empty text is its end id
+    alone; repeated rows are packed each. Other columns are not read. Only the
+    pieces of sequences that are not nearly full are shuffled.
+    """
+    pieces = _pieces(tokenizer_file, sequence_tokens, end_id, with_ids)
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    local = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        lambda batches: _placed(pieces(batches), sequence_tokens, held_tokens), f"{schema}, sequence_id long, offset long, is_open boolean"
+    )
+    partition = F.spark_partition_id().cast("long") * (1 << 32)
+    local = stored(local.withColumn("sequence_id", partition + F.col("sequence_id")))
+    still_open = local.where("is_open")
+    items = still_open.groupBy(F.col("sequence_id").alias("item")).agg(F.sum("length").alias("length"))
+    moved = merge_open_sequences(items, sequence_tokens, group_items).withColumnsRenamed({"sequence_id": "new_id", "offset": "new_offset"})
+    moved = still_open.join(moved, F.col("sequence_id") == F.col("item")).withColumns({"sequence_id": F.col("new_id"), "offset": F.col("offset") + F.col("new_offset")})
+    packed = local.where("not is_open").drop("is_open")
+    return packed.unionByName(moved.select(packed.columns)).withColumnRenamed("id", id_col)
 
 
 def default_tokenizer() -> str:

@@ -15,7 +15,7 @@ from adtrail.llm.decontamination import benchmark_overlap
 from adtrail.llm.language import UNDETERMINED, identify_language, learn_languages
 from adtrail.llm.near_duplicates import near_duplicates
 from adtrail.llm.packing import default_tokenizer, packed_sequences
-from adtrail.llm.shared import free_name, stored
+from adtrail.llm.shared import free_name, split_by_keys, stored
 from adtrail.llm.surrogates import replace_personal_data
 
 
@@ -29,7 +29,9 @@ def in_a_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of similar ones. Repeated rows of a document count once."""
     groups = stored(near_duplicates(docs))
-    kept = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    dropped = groups.where("not kept").select("doc_id").distinct()
+    doubtful, kept = split_by_keys(docs, F.xxhash64(F.col("doc_id").cast("long")), dropped.select(F.xxhash64("doc_id")))
+    kept = kept.unionByName(doubtful.join(dropped, "doc_id", "left_anti").select(docs.columns))
     repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept

@@ -65,13 +65,15 @@ def test_best_fit_uses_the_tightest_bin():
     assert bins.tolist() == [0, 1, 0, 1, 1] and offsets.tolist() == [0, 0, 6, 5, 8]
 
 
-def test_packed_sequences_hold_every_token_once(spark, monkeypatch):
+def test_packed_sequences_hold_every_token_once(spark):
     from tokenizers import Tokenizer
 
-    monkeypatch.setattr("adtrail.llm.packing.GROUP_ITEMS", 10)
     tokenizer, rng = Tokenizer.from_file(default_tokenizer()), random.Random(1)
     texts = [None, "", "It's 42 naïve cafés…", "word " * 500] + [" ".join("".join(rng.choices("abcdeé'.", k=5)) for _ in range(rng.randrange(1, 60))) for _ in range(80)]
-    rows = packed_sequences(spark.createDataFrame([(i, t, 0) for i, t in enumerate([*texts, "twice", "twice"])], "doc_id long, text string, offset long"), default_tokenizer(), 128).collect()
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate([*texts, "twice", "twice"])], "doc_id long, text string, offset long")
+    # Few tokens and items at a time, so that sequences close in partitions, in merged groups and in the last one.
+    rows = packed_sequences(docs, default_tokenizer(), 128, held_tokens=500, group_items=10).collect()
+    assert packed_sequences(docs.limit(0), default_tokenizer()).count() == 0
     whole, places = collections.defaultdict(list), collections.defaultdict(list)
     for row in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         assert row.start == len(whole[row.doc_id]) and row.length == len(row.ids)
