@@ -49,6 +49,12 @@ def _micros_of_day(ts: Column) -> Column:
             + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long"))
 
 
+def days_since(origin: str, ts: Column | str) -> Column:
+    """Days from midnight of the date ``origin`` to ``ts``, with their fraction."""
+    t = _col(ts)
+    return F.datediff(F.to_date(t), F.lit(origin).cast("date")) + _micros_of_day(t) / 86_400_000_000
+
+
 def whole_days_between(start: Column | str, end: Column | str) -> Column:
     """Completed 24-hour periods from ``start`` to ``end`` (23:00 to 01:00 two dates later is 1).
 

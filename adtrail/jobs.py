@@ -19,7 +19,8 @@ from adtrail.operators.touch import (LEAD_COLUMNS, credit_leads, first_visit as
                                      visits_with_later_leads)
 from adtrail.plans import attribution, campaigns, channels, closing, economics, funnel
 from adtrail.plans import leads as lead_plans
-from adtrail.plans import lifetime, quality, traffic
+from adtrail.plans import lifetime, quality, revision, traffic
+from adtrail.plans import requests as requests_plan
 from adtrail.sources.outputs import publish
 from adtrail.sources.tables import load_tables
 
@@ -394,6 +395,29 @@ def daily_cost_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
         t.vk_ads, t.ya_ads, attribution.credited_purchases(t.sessions, t.leads, RULES))
 
 
+def campaign_payback_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of each week's credited clicks in the weeks after them, beside that week's spend."""
+    return revision.campaign_payback_by_week(*load_tables(spark, tables_dir), RULES)
+
+
+def attribution_restatement_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's credited visitors, purchases and revenue as reported on every later day."""
+    t = load_tables(spark, tables_dir)
+    return revision.attribution_restatement_by_day(t.sessions, t.leads, RULES)
+
+
+def multi_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases shared among all paid clicks before them, evenly and by recency."""
+    t = load_tables(spark, tables_dir)
+    return revision.multi_touch_attribution(t.sessions, t.leads, RULES)
+
+
+def requested_campaign_reports(spark: SparkSession, tables_dir: str,
+                               requests=requests_plan.STANDARD_REQUESTS) -> DataFrame:
+    """Campaign-day performance for requests with their own mediums, sources and row limit."""
+    return requests_plan.requested_campaign_reports(load_tables(spark, tables_dir), requests, RULES)
+
+
 # --- traffic ----------------------------------------------------------------
 
 def daily_traffic_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,6 +464,28 @@ def marketing_reports_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     return refresh_reports(spark, snapshot, root)
 
 
+def clean_visits_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits with repaired labels, written as a table; unusable rows go to a table of their own."""
+    from adtrail.plans.cleaning import clean_visits, unusable_visits
+
+    sessions = load_tables(spark, tables_dir).sessions
+    publish(spark, unusable_visits(sessions), "unusable_visits")
+    return publish(spark, clean_visits(sessions), "clean_visits")
+
+
+def published_reports_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh all reports, read them back and compare their totals; written as a table."""
+    from adtrail.plans.reconciliation import reconcile_reports
+    from adtrail.sources.outputs import read_current
+
+    marketing_reports_refresh(spark, tables_dir).collect()
+    published = [read_current(spark, f"reports/{name}") for name in (
+        "last_paid_click_mart", "campaign_performance_cost_once", "channel_cost_revenue_once")]
+    t = load_tables(spark, tables_dir)
+    return publish(spark, reconcile_reports(*published, t.vk_ads, t.ya_ads, RULES),
+                   "published_reports_reconciliation")
+
+
 # --- streams ------------------------------------------------------------------
 
 def _stream_root(spark: SparkSession, name: str) -> str:
