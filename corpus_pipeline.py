@@ -20,7 +20,11 @@ from adtrail.llm.surrogates import replace_personal_data
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops texts without a letter, and those in which no language has at least half of the probability."""
+    """Drops texts without a letter, and those in which no language has at least half of the probability.
+
+    As the first stage it also sets the session's Arrow batches to fewer rows, since whole texts are long.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     language, score = free_name(docs, "lang_pred"), free_name(docs, "lang_score")
     found = identify_language(docs, learn_languages(docs), lang_as=language, score_as=score)
     return found.where((F.col(language) != UNDETERMINED) & (F.col(score) >= 0.5)).drop(language, score)
