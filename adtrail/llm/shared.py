@@ -55,25 +55,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node reachable from every node that has an edge.
 
     ``edges`` has two columns of comparable nodes. Returns ``node, component``
-    for all nodes except each component's smallest one. Every pass links nodes
-    to smaller neighbours, first over larger and then over smaller ones, so the
-    passes grow with the logarithm of the longest chain. Nothing but a row count
-    and a checksum reaches the driver.
+    for all nodes except each component's smallest one. Every pass first moves
+    each edge from its smaller end to that end's smallest neighbour, then links the smaller
+    neighbours of a node with the smallest of them, so the passes grow with the
+    logarithm of the longest chain. Nothing but a row count reaches the driver.
     """
     a, b = edges.columns
-    pairs = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct()
-    before = None
-    while True:
-        both = pairs.unionByName(pairs.select(F.col("near").alias("node"), F.col("node").alias("near")))
-        lowest = both.groupBy("node").agg(F.min("near").alias("low")).select("node", F.least("node", "low").alias("low"))
-        larger = both.where("near > node").join(lowest, "node").select(F.col("near").alias("node"), F.col("low").alias("near")).distinct()
-        lowest = larger.groupBy("node").agg(F.min("near").alias("low"))
-        smaller = larger.join(lowest, "node").where("near != low").select(F.col("near").alias("node"), F.col("low").alias("near"))
-        pairs = stored(smaller.unionByName(lowest.withColumnRenamed("low", "near")).distinct())
-        now = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "near"))).first()
-        if now == before:
-            return pairs.withColumnRenamed("near", "component")
-        before = now
+    pairs = stored(edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct())
+    while not _all_at_smallest(pairs):
+        lowest = pairs.groupBy("node").agg(F.min("near").alias("low")).withColumnRenamed("node", "via")
+        moved = pairs.join(lowest, F.col("near") == F.col("via"), "left").select("node", F.coalesce("low", "near").alias("near"))
+        lowest = moved.groupBy("node").agg(F.min("near").alias("low"))
+        others = moved.join(lowest, "node").where("near != low").select(F.col("near").alias("node"), F.col("low").alias("near"))
+        pairs = stored(others.unionByName(lowest.withColumnRenamed("low", "near")).distinct())
+    return pairs.withColumnRenamed("near", "component")
+
+
+def _all_at_smallest(pairs: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour, which itself has none."""
+    ends = pairs.select(F.col("node").alias("end"), F.lit(1).alias("upper"), F.lit(0).alias("lower")).unionByName(
+        pairs.select(F.col("near").alias("end"), F.lit(0).alias("upper"), F.lit(1).alias("lower"))
+    )
+    ends = ends.groupBy("end").agg(F.sum("upper").alias("upper"), F.max("lower").alias("lower"))
+    return ends.where("upper > 1 or upper = 1 and lower = 1").count() == 0
 
 
 class KeyFilter:

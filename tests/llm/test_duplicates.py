@@ -10,6 +10,7 @@ import pytest
 from adtrail.llm.decontamination import benchmark_overlap
 from adtrail.llm.near_duplicates import near_duplicates
 from adtrail.llm.repeated_passages import remove_repeated_passages
+from adtrail.llm.shared import connected_components
 
 DOCS = "doc_id long, text string, component long, _removed string"
 
@@ -51,6 +52,17 @@ def test_components_equal_all_pairs(spark, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {i: (len(sets[i]), root[i], root[i] == i) for i in texts}
 
 
+def test_components_of_chains_stars_and_repeated_edges(spark):
+    chain = [(n, n + 1) for n in range(100, 140)]
+    random.Random(2).shuffle(chain)
+    star, joined = [(300, n) for n in range(200, 230)], [(7, 9), (9, 7), (9, 9), (8, 9), (5, 5), (7, 9)]
+    found = connected_components(spark.createDataFrame(chain + star + joined, "x long, y long")).collect()
+    expected = {n: 100 for n in range(101, 141)} | {n: 200 for n in [*range(201, 230), 300]} | {8: 7, 9: 7}
+    assert len(found) == len(expected)
+    assert {row["node"]: row["component"] for row in found} == expected
+    assert connected_components(spark.createDataFrame([], "x long, y long")).isEmpty()
+
+
 def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     rng = random.Random(2)
     base = words(rng, 60)
