@@ -1,10 +1,11 @@
-"""Repeated passages removed from documents, found as runs of consecutive sentences.
-
-Every run of several sentences is hashed. The first place of each run, by
-document id and position, stays; the sentences that any later place covers are cut
-out. A passage can begin and end within a sentence of the text around it, so
-long sentences are divided further, after words that their hash chooses: such
-divisions fall at the same words wherever the passage stands.
+"""Repeated passages removed from documents, found as hashed runs of words.
+
+Hashed are all runs of several sentences, and runs of a fixed number of words that
+begin anywhere, since a passage can begin and end within a sentence of the text
+around it. Of these, every few neighbouring ones choose the one with the lowest
+hash: the choice is the same wherever the passage stands, and none is far from the
+next. The first place of each run, by document id and position, stays; the words
+that any later place covers are cut out.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 from adtrail.llm.shared import KeyFilter, arrow_rows, free_name, stored
 from adtrail.llm.words import Words, hashed_words, run_hashes
 
-LONG_SENTENCE = 16
+# Of so many neighbouring runs of ``long_words`` words, one is hashed at least.
+NEIGHBOURS = 8
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?")] = True
 
 
 def sentence_starts(words: Words) -> np.ndarray:
-    """Index of the first word of every sentence or part of one. Sentences end with ``.``, ``!``, ``?``, a line or the text."""
+    """Index of the first word of every sentence. Sentences end with ``.``, ``!``, ``?``, a line or the text."""
     n = len(words.hashes)
     if not n:
         return np.zeros(0, np.int64)
@@ -32,41 +34,63 @@ def sentence_starts(words: Words) -> np.ndarray:
     begins = np.ones(n, bool)
     begins[1:] = _ENDS[words.data[words.ends[:-1] - 1]] | (lines[words.starts[1:]] > lines[words.ends[:-1]])
     begins[words.first[:-1][np.diff(words.first) > 0]] = True
-    sizes = np.diff(np.append(np.flatnonzero(begins), n))
-    begins[1:] |= np.repeat(sizes > LONG_SENTENCE, sizes)[1:] & (words.hashes[:-1] % np.uint64(8) == 0)
     return np.flatnonzero(begins)
 
 
-def _spans(words: Words, min_sentences: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every sentence that begins a run long enough: hash, row, number of the sentence in its text, and sentences in the run."""
+def _lowest_neighbours(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Index of the lowest hash, the first of equal ones, of every ``NEIGHBOURS`` consecutive hashes in one row."""
+    if len(hashes) < NEIGHBOURS:
+        return np.zeros(0, np.int64)
+    lowest, size = np.arange(len(hashes)), 1
+    while size < NEIGHBOURS:
+        step = min(size, NEIGHBOURS - size)
+        left, right = lowest[:-step], lowest[step:]
+        lowest, size = np.where(hashes[right] < hashes[left], right, left), size + step
+    return np.unique(lowest[rows[: len(lowest)] == rows[NEIGHBOURS - 1 :]])
+
+
+def _spans(words: Words, min_sentences: int, min_words: int, long_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The runs to compare: hash, row, number of the first word in its text, and words in the run."""
     starts = sentence_starts(words)
     edges = np.append(starts, len(words.hashes))
-    first_of_row = np.searchsorted(starts, words.first)
-    rows = np.searchsorted(words.first, starts, "right") - 1
+    row_of_word = words.row_of_word()
     here = np.arange(len(starts))
     last = np.maximum(here + min_sentences, np.searchsorted(edges, starts + min_words))
-    fits = last <= first_of_row[rows + 1]
-    here, last, rows = here[fits], last[fits], rows[fits]
-    return run_hashes(words, edges[here], edges[last] - edges[here]), rows, here - first_of_row[rows], last - here
+    fits = last <= np.searchsorted(starts, words.first)[row_of_word[starts] + 1]
+    sentences = starts[fits] << 32 | edges[last[fits]] - starts[fits]
 
+    at = np.flatnonzero(np.arange(len(words.hashes)) + long_words <= words.first[row_of_word + 1])
+    chosen = at[_lowest_neighbours(run_hashes(words, at, np.full(len(at), long_words)), row_of_word[at])]
+    # Also both ends of every text, so that nothing of a whole copy is left.
+    long_enough = np.diff(words.first) >= long_words
+    chosen = np.concatenate([chosen, words.first[:-1][long_enough], words.first[1:][long_enough] - long_words])
+    runs = np.unique(np.concatenate([sentences, chosen << 32 | long_words]))
+    at, n = runs >> 32, runs & 0xFFFFFFFF
+    rows = row_of_word[at]
+    return run_hashes(words, at, n), rows, at - words.first[rows], n
 
-def _span_rows(min_sentences: int, min_words: int, chosen: KeyFilter | None = None):
+
+def _span_rows(min_sentences: int, min_words: int, long_words: int, chosen: KeyFilter | None = None):
     columns = {"hash": pa.int64(), "id": pa.int64(), "at": pa.int32(), "n": pa.int32()}
 
     def make(batch):
         for words in hashed_words(batch["text"]):
-            hashes, rows, at, n = _spans(words, min_sentences, min_words)
+            hashes, rows, at, n = _spans(words, min_sentences, min_words, long_words)
             keep = chosen.may_have(hashes) if chosen else slice(None)
             yield {"hash": hashes[keep].view(np.int64), "id": batch["id"].take(pa.array(rows[keep] + words.start_row)), "at": at[keep], "n": n[keep]}
 
     return lambda batches: arrow_rows(batches, columns, make)
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_sentences: int = 3, min_words: int = 20) -> DataFrame:
-    """All rows and columns of ``docs`` with repeated passages cut from ``text_col``, and ``n_removed`` sentences.
+def remove_repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_sentences: int = 3, min_words: int = 20, long_words: int = 30
+) -> DataFrame:
+    """All rows and columns of ``docs`` with repeated passages cut from ``text_col``, and ``n_removed``, the sentences cut in whole or part.
 
-    A run has at least ``min_sentences`` sentences and ``min_words`` words.
-    White space after a removed sentence goes with it; the rest of a text stays as it is.
+    A passage is a run of at least ``min_sentences`` whole sentences and ``min_words`` words, or
+    any ``long_words + 7`` words or more. Of one that begins or ends within a sentence, up to 7
+    words can stay at that end.
+    White space after a removed word goes with it; the rest of a text stays as it is.
     Null texts stay null. Rows without an id stay whole and are not searched. Rows with the
     same id and text count as one document. An existing ``n_removed`` is replaced.
     """
@@ -74,11 +98,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "hash long, id long, at int, n int"
     first = stored(
-        texts.mapInArrow(_span_rows(min_sentences, min_words), schema)
+        texts.mapInArrow(_span_rows(min_sentences, min_words, long_words), schema)
         .groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("places")).where("places > 1").select("hash", "first")
     )
     later = (
-        texts.mapInArrow(_span_rows(min_sentences, min_words, KeyFilter(first.select("hash"))), schema)
+        texts.mapInArrow(_span_rows(min_sentences, min_words, long_words, KeyFilter(first.select("hash"))), schema)
         .join(first, "hash").where("struct(id, at) != first")
         .groupBy("id").agg(F.collect_set(F.expr("at * 4294967296L + n")).alias("removed"))
     )
@@ -95,19 +119,17 @@ def _cutter(text_col: str, removed_col: str):
             texts, counts = [], []
             for words in hashed_words(batch[text_col]):
                 rows = len(words.first) - 1
-                starts = sentence_starts(words)
                 spans = removed.slice(words.start_row, rows)
-                first = np.searchsorted(starts, words.first)[:-1]
                 codes = spans.flatten().to_numpy()
-                begin = np.repeat(first, np.nan_to_num(spans.value_lengths().fill_null(0).to_numpy()).astype(np.int64)) + (codes >> 32)
-                change = np.zeros(len(starts) + 1, np.int64)
+                begin = np.repeat(words.first[:-1], np.nan_to_num(spans.value_lengths().fill_null(0).to_numpy()).astype(np.int64)) + (codes >> 32)
+                change = np.zeros(len(words.hashes) + 1, np.int64)
                 np.add.at(change, begin, 1)
                 np.add.at(change, begin + (codes & 0xFFFFFFFF), -1)
                 covered = np.cumsum(change)[:-1] > 0
-                # A sentence reaches to the next one, or to the end of its text.
+                # A word reaches to the next one, or to the end of its text.
                 offsets = words.offsets
-                own_row = np.searchsorted(words.first, starts, "right") - 1
-                begins = words.starts[starts]
+                own_row = words.row_of_word()
+                begins = words.starts
                 ends = np.minimum(np.append(begins[1:], len(words.data)), offsets[own_row + 1])
                 change = np.zeros(len(words.data) + 1, np.int8)
                 np.add.at(change, begins[covered], 1)
@@ -115,7 +137,9 @@ def _cutter(text_col: str, removed_col: str):
                 keep = np.cumsum(change[:-1], dtype=np.int8) == 0
                 kept = np.concatenate([[0], np.cumsum(keep)])[offsets]
                 texts.append(pa.LargeStringArray.from_buffers(rows, pa.py_buffer(kept.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(words.data[keep]))))
-                counts.append(np.bincount(own_row[covered], minlength=rows))
+                starts = sentence_starts(words)
+                cut_sentences = np.unique(np.searchsorted(starts, np.flatnonzero(covered), "right") - 1)
+                counts.append(np.bincount(own_row[starts[cut_sentences]], minlength=rows))
             column = pa.chunked_array(texts, pa.large_string()).combine_chunks().cast(pa.string())
             column = pc.if_else(batch[text_col].is_valid(), column, None)
             columns = dict(zip(batch.schema.names, batch.columns, strict=True)) | {text_col: column, "n_removed": pa.array(np.concatenate(counts) if counts else [], pa.int64())}

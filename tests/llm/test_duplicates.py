@@ -92,6 +92,25 @@ def test_passage_stays_at_its_first_place_only(spark):
     assert (found[2].text, found[4].text, found[None].text, found[6].text) == (own[3], None, passage, "")
 
 
+@pytest.mark.parametrize("sentence", [13, 16, 40, None])
+def test_passages_cut_at_any_word_are_found(spark, sentence):
+    rng, rows, passages = random.Random(9), [], {}
+
+    def prose(n):
+        shift = rng.randrange(sentence or 1)
+        return [w + "." * (sentence is not None and (i + shift) % sentence == 0) for i, w in enumerate("".join(rng.choices("abcdefghij", k=9)) for _ in range(n))]
+
+    for i in range(300):
+        passages[i] = prose(rng.randrange(51, 61))
+        rows += [(k, " ".join([*prose(40), *passages[i], *prose(40)]), 0, "") for k in (i, 1000 + i)]
+    found = {r.doc_id: r.text.split() for r in remove_repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    for i, passage in passages.items():
+        assert len(found[i]) == len(passage) + 80
+        # All of the later place but a few words at each end, and nothing of the text around it.
+        assert len(set(found[1000 + i]) & set(passage)) <= 14
+        assert len(set(found[1000 + i]) - set(passage)) == 80
+
+
 def test_benchmark_windows_equal_a_plain_search(spark):
     rng = random.Random(6)
     items = [(1, " ".join(words(rng, 30))), (2, " ".join(words(rng, 13))), (10, "Short item"), (11, None), (12, "--"), (2, " ".join(words(rng, 14))), (None, "alone")]
