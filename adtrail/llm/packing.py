@@ -2,8 +2,10 @@
 
 Documents are cut only where they are longer than a sequence. Every partition
 packs its own pieces best-fit, largest first, as it tokenizes them. Nearly full
-sequences are final and stay where they are; the others become items themselves
-and are packed again in groups merged from several, until one group is left.
+sequences are final and stay where they are; the others are dissolved, and their
+pieces are packed again in groups mixed from all partitions and merged until one is
+left. If partitions differ so much in their texts' lengths that this takes clearly more
+sequences than the tokens fill, all pieces are mixed.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ HELD_TOKENS = 4_000_000
 GROUP_ITEMS = 25_000
 MERGED_GROUPS = 8
 NEARLY_FULL = 0.995
+# With more sequences than this share above what all tokens fill, pieces of full sequences are mixed too.
+SPARE_SEQUENCES = 0.01
 CACHED_WORDS = 500_000
 
 
@@ -135,7 +139,7 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _placed(batches, capacity: int, held_tokens: int):
     """The pieces of one partition with their places in sequences, packed whenever ``held_tokens`` are waiting."""
-    waiting, tokens, used = [], 0, 0
+    waiting, tokens, used, items = [], 0, 0, 0
 
     def places():
         sizes = np.concatenate([batch["length"].to_numpy() for batch in waiting])
@@ -145,26 +149,26 @@ def _placed(batches, capacity: int, held_tokens: int):
         for batch in waiting:
             here = slice(first, first + batch.num_rows)
             first = here.stop
-            columns = {"sequence_id": used + bins[here], "offset": offsets[here], "is_open": is_open[bins[here]]}
+            columns = {"item": items + np.arange(here.start, here.stop), "sequence_id": used + bins[here], "offset": offsets[here], "is_open": is_open[bins[here]]}
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, columns.values())], names=[*batch.schema.names, *columns])
-        return used + len(is_open)
+        return used + len(is_open), items + len(sizes)
 
     for batch in batches:
         waiting.append(batch)
         tokens += int(batch["length"].to_numpy().sum())
         if tokens >= held_tokens:
-            used = yield from places()
+            used, items = yield from places()
             waiting, tokens = [], 0
     if waiting:
         yield from places()
 
 
-def merge_open_sequences(items: DataFrame, sequence_tokens: int, group_items: int = GROUP_ITEMS) -> DataFrame:
+def pack_in_groups(items: DataFrame, sequence_tokens: int, group_items: int = GROUP_ITEMS) -> DataFrame:
     """Packs ``items`` (``item``, ``length``) in rounds; returns ``item, sequence_id, offset``.
 
-    Lengths are from 1 to ``sequence_tokens``. A merged group goes on with at most
-    ``group_items`` open sequences, the emptiest, so that no task outgrows its
-    memory; fuller ones are final then.
+    Lengths are from 1 to ``sequence_tokens``. Every round dissolves the sequences still
+    open. A merged group goes on with about ``group_items`` items, those of the emptiest
+    sequences, so that no task outgrows its memory; fuller ones are final then.
     """
     groups = max(1, -(-items.count() // group_items))
     order = F.xxhash64("item")
@@ -189,15 +193,16 @@ def merge_open_sequences(items: DataFrame, sequence_tokens: int, group_items: in
 def _packer(turn: int, capacity: int, group_items: int):
     def packer(rows: pd.DataFrame) -> pd.DataFrame:
         group = int(rows["group"].iloc[0])
-        items = rows.groupby("sequence_id").agg(size=("length", "sum"), order=("order", "min")).sort_values(["size", "order"])
-        bins, offsets = best_fit(items["size"].to_numpy(), capacity)
-        fill = np.bincount(bins, items["size"].to_numpy()).astype(np.int64)
+        rows = rows.sort_values(["order", "item"])
+        sizes = rows["length"].to_numpy()
+        bins, offsets = best_fit(sizes, capacity)
+        fill, items = np.bincount(bins, sizes), np.bincount(bins)
         open_bins = fill < NEARLY_FULL * capacity
-        fullest_first = np.flatnonzero(open_bins)[np.argsort(-fill[open_bins], kind="stable")]
-        open_bins[fullest_first[: max(0, len(fullest_first) - group_items // MERGED_GROUPS)]] = False
-        item = items.index.get_indexer(rows["sequence_id"])
+        emptiest_first = np.flatnonzero(open_bins)[np.argsort(fill[open_bins], kind="stable")]
+        before = np.cumsum(items[emptiest_first]) - items[emptiest_first]
+        open_bins[emptiest_first[before >= max(1, group_items // MERGED_GROUPS)]] = False
         # The turn is in the highest bits; sequences that partitions packed themselves have turn 0.
-        return rows.assign(sequence_id=(turn << 56) + (group << 24) + bins[item], offset=rows["offset"] + offsets[item], is_open=open_bins[bins[item]])
+        return rows.assign(sequence_id=(turn << 56) + (group << 24) + bins, offset=offsets, is_open=open_bins[bins])
 
     return packer
 
@@ -213,21 +218,25 @@ def packed_sequences(
     ``ids_crc32`` is the checksum of the ids as little-endian 32-bit numbers;
     ``with_ids`` adds the ids themselves. A null or empty text is its end id
     alone; repeated rows are packed each. Other columns are not read. Only the
-    pieces of sequences that are not nearly full are shuffled.
+    pieces of sequences that are not nearly full are shuffled, unless partitions
+    with texts of unlike lengths need each other's pieces to fill their sequences.
     """
     pieces = _pieces(tokenizer_file, sequence_tokens, end_id, with_ids)
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     local = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        lambda batches: _placed(pieces(batches), sequence_tokens, held_tokens), f"{schema}, sequence_id long, offset long, is_open boolean"
+        lambda batches: _placed(pieces(batches), sequence_tokens, held_tokens), f"{schema}, item long, sequence_id long, offset long, is_open boolean"
     )
     partition = F.spark_partition_id().cast("long") * (1 << 32)
-    local = stored(local.withColumn("sequence_id", partition + F.col("sequence_id")))
-    still_open = local.where("is_open")
-    items = still_open.groupBy(F.col("sequence_id").alias("item")).agg(F.sum("length").alias("length"))
-    moved = merge_open_sequences(items, sequence_tokens, group_items).withColumnsRenamed({"sequence_id": "new_id", "offset": "new_offset"})
-    moved = still_open.join(moved, F.col("sequence_id") == F.col("item")).withColumns({"sequence_id": F.col("new_id"), "offset": F.col("offset") + F.col("new_offset")})
-    packed = local.where("not is_open").drop("is_open")
-    return packed.unionByName(moved.select(packed.columns)).withColumnRenamed("id", id_col)
+    local = stored(local.withColumns({"sequence_id": partition + F.col("sequence_id"), "item": partition + F.col("item")}))
+    moved = pack_in_groups(local.where("is_open").select("item", "length"), sequence_tokens, group_items)
+    # Every sequence has one piece at offset 0.
+    tokens, used = local.agg(F.coalesce(F.sum("length"), F.lit(0)), F.count_if(F.expr("offset = 0 and not is_open"))).first()
+    if used + moved.where("offset = 0").count() > (1 + SPARE_SEQUENCES) * tokens / sequence_tokens + 1:
+        local = local.withColumn("is_open", F.lit(True))
+        moved = pack_in_groups(local.select("item", "length"), sequence_tokens, group_items)
+    packed = local.where("not is_open").drop("item", "is_open")
+    moved = local.where("is_open").drop("sequence_id", "offset").join(moved, "item").select(packed.columns)
+    return packed.unionByName(moved).withColumnRenamed("id", id_col)
 
 
 def default_tokenizer() -> str:

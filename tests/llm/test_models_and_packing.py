@@ -91,6 +91,16 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert len(places) <= 1.1 * sum(r.length for r in rows) / 128 + 1
 
 
+@pytest.mark.parametrize("other", [48, 16])
+def test_partitions_of_unlike_lengths_fill_each_others_sequences(spark, other):
+    # Texts of 80 tokens in some partitions; in others as many tokens as their sequences of 128 have room for.
+    long, short = ["word " * 79] * 200, ["word " * (other - 1)] * (200 * 48 // other)
+    docs = [spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(2) for texts in (long, short)]
+    rows = packed_sequences(docs[0].unionByName(docs[1]), default_tokenizer(), 128, with_ids=False).collect()
+    assert len(rows) == len(long) + len(short) and sum(r.length for r in rows) == 200 * 128
+    assert len({r.sequence_id for r in rows}) == 200
+
+
 def test_pipeline_stages_keep_the_documents_columns(spark):
     import corpus_pipeline
 
