@@ -33,11 +33,20 @@ BOILERPLATE_WORDS = (
     " breadcrumbs header masthead footer sidebar complementary related recommended share sharing social cookie cookies consent gdpr notice"
     " alert popup modal overlay subscribe subscription newsletter signup login search comment comments disqus reply replies respond copyright pagination"
 )
+# Parts of a name that say nothing of the content: ``comment-list`` means comments, but ``search-algorithms`` not a search.
+GENERIC_WORDS = (
+    "container wrapper wrap area box bar list links link section widget widgets block blocks button buttons form inner outer top bottom left right"
+    " primary secondary content body item items group panel posts articles stories slot unit row column col text icons main"
+)
+# With one of these a name tells how an element is laid out, such as ``has-sidebar``.
+LAYOUT_WORDS = "has no with without"
 # Tags that an opening tag closes, if they are open in the same container.
 CLOSES = {"li": "li p", "dt": "dt dd p", "dd": "dt dd p", "tr": "tr td th p", "td": "td th p", "th": "td th p", "option": "option"}
 
 _HIDDEN, _BLOCKS, _EMPTY = set(HIDDEN.split()), set(BLOCKS.split()), set(EMPTY.split())
 _TAGS, _WORDS = set(BOILERPLATE_TAGS.split()), set(BOILERPLATE_WORDS.split())
+_GENERIC, _LAYOUT = set(GENERIC_WORDS.split()), set(LAYOUT_WORDS.split())
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _CLOSES = {tag: set(names.split()) for tag, names in CLOSES.items()}
 _CONTAINERS = {"ul", "ol", "dl", "table", "div", "section", "article", "body"}
 _MARKUP = re.compile(
@@ -45,7 +54,7 @@ _MARKUP = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)"
     r"|</?[a-zA-Z][^>]*(?:>|\Z)", re.S,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _INVISIBLE = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؟।]")
 
@@ -55,29 +64,43 @@ class Block(NamedTuple):
     text: str
     linked: int
     """Characters within links."""
+    article: int
+    """Number of the innermost ``article`` or ``main`` element around it, or 0."""
+
+
+def _named_part(name: str) -> str:
+    """The listed word that a class, id or role names its element by, or nothing."""
+    parts = [w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+    telling = [w for w in parts if w not in _GENERIC]
+    return telling[-1] if telling and telling[-1] in _WORDS and not _LAYOUT & set(parts) else ""
 
 
 def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ("html", "body", "article", "main"):
         return False
-    if _INVISIBLE.search(attributes):
-        return True
-    names = {w for m in _NAMES.findall(attributes) for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", m)} if attributes else set()
-    found = ({w.lower() for w in names} & _WORDS) | ({tag} & _TAGS)
+    names = [n for kind, value in _NAMES.findall(attributes) if kind.lower() != "id" or tag not in _HEADINGS for n in value.strip("\"'").split()] if attributes else []
+    found = {_named_part(n) for n in names} - {""} | ({tag} & _TAGS)
     return bool(found - {"header"} if in_article else found)
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The page's blocks in order, without those in boilerplate elements. Unclosed and cut-off markup is accepted."""
+    """The page's blocks in order, without those in boilerplate elements. Unclosed and cut-off markup is accepted.
+
+    An element around the article, or around most of the text of a page without one, is no boilerplate whatever its name.
+    """
     blocks, parts, linked = [], [], 0
-    stack: list[tuple[str, bool]] = []  # open elements; whether they are boilerplate
+    stack: list[tuple[str, int]] = []  # open elements; their number if they are boilerplate or an article, or 0
+    around: dict[int, tuple[int, ...]] = {}  # numbered elements around each numbered one
+    articles, hidden, apart = set(), set(), set()  # apart: by their tag never around a page's text
 
     def flush():
         nonlocal linked
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
-            if text and not any(out for _, out in stack):
-                blocks.append(Block(tuple(t for t, _ in stack if t in _BLOCKS), text, linked))
+            inside = tuple(number for _, number in stack if number)
+            if text and hidden.isdisjoint(inside):
+                article = next((number for number in reversed(inside) if number in articles), 0)
+                blocks.append((Block(tuple(t for t, _ in stack if t in _BLOCKS), text, linked, article), inside))
             parts.clear()
         linked = 0
 
@@ -113,9 +136,29 @@ def text_blocks(page: str) -> list[Block]:
                     del stack[i:]
                 elif stack[i][0] in _CONTAINERS:
                     break
-            stack.append((tag, _is_boilerplate(tag, match["rest"], any(t in ("article", "main") for t, _ in stack))))
+            number = 0
+            is_article, is_hidden = tag in ("article", "main"), tag not in ("html", "body", "article", "main") and bool(_INVISIBLE.search(match["rest"]))
+            if is_article or is_hidden or _is_boilerplate(tag, match["rest"], any(t in ("article", "main") for t, _ in stack)):
+                number = len(around) + 1
+                around[number] = tuple(n for _, n in stack if n)
+                if is_article:
+                    articles.add(number)
+                elif is_hidden:
+                    hidden.add(number)
+                elif tag in _TAGS - {"form", "header"}:
+                    apart.add(number)
+            stack.append((tag, number))
     flush()
-    return blocks
+    sizes: dict[int, int] = defaultdict(int)
+    for block, inside in blocks:
+        for number in (0, *inside):
+            sizes[number] += len(block.text)
+    longest = max((sizes[n] for n in articles), default=0)
+    if longest:
+        kept = {n for article in articles if 2 * sizes[article] > longest for n in around[article]}
+    else:
+        kept = {n for n in around if 2 * sizes[n] > sizes[0] and n not in apart}
+    return [block for block, inside in blocks if all(n in articles or n in kept for n in inside)]
 
 
 def main_text(page: str | None, least_share: float = 0.1) -> str:
