@@ -3,7 +3,7 @@
 A page is a list of text blocks, each at the end of a path of tags. Text length and
 punctuation are summed per path and divided by the path's blocks; the two
 ratios are fused, smoothed with those of the surrounding element, and paths far
-below the page's best one are left out. Elements that say what they are, such as
+below the page's best one are left out, unless they are part of the same article. Elements that say what they are, such as
 ``nav`` or a class ``cookie-notice``, never take part.
 """
 
@@ -162,7 +162,11 @@ def text_blocks(page: str) -> list[Block]:
 
 
 def main_text(page: str | None, least_share: float = 0.1) -> str:
-    """The blocks whose path scores at least ``least_share`` of the best path, joined by line breaks."""
+    """The blocks whose path scores at least ``least_share`` of the best path, joined by line breaks.
+
+    With them stay all other blocks of their article, and without an ``article`` or ``main`` element those between
+    two of them that are not mostly links: lists, tables and short lines belong to the text around them.
+    """
     blocks = text_blocks(page) if page else []
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
     for block in blocks:
@@ -178,7 +182,12 @@ def main_text(page: str | None, least_share: float = 0.1) -> str:
 
     scores = {path: (ratio(path) + ratio(path[:-1] + ("*",))) / 2 for path in {b.path for b in blocks}}
     enough = least_share * max(scores.values(), default=0)
-    return "\n".join(b.text for b in blocks if scores[b.path] >= enough)
+    good = [i for i, b in enumerate(blocks) if scores[b.path] >= enough]
+    articles = {blocks[i].article for i in good} - {0}
+    return "\n".join(
+        b.text for i, b in enumerate(blocks)
+        if scores[b.path] >= enough or b.article in articles or not b.article and good[0] < i < good[-1] and 2 * b.linked < len(b.text)
+    )
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text", count_col: str = "n_chars") -> DataFrame:
