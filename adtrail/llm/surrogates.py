@@ -25,10 +25,35 @@ ALPHABETS = (
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
 )
 HEX_DIGITS = "0123456789abcdef"
-# Common first names by script and gender; a surrogate comes from the same line.
+# Common English, French, German, Spanish and Russian first names by script and gender; a surrogate comes from the same
+# group. Names that are as often places or other words, such as Charlotte or Hope, are left out.
 FIRST_NAMES = (
-    "james john robert michael william david richard thomas daniel paul mark peter hans pierre carlos juan",
-    "mary patricia jennifer linda elizabeth barbara susan jessica sarah karen anna maria julia claire sofia carmen",
+    "james john robert michael william david richard thomas daniel paul mark peter hans pierre carlos juan joseph charles"
+    " christopher matthew anthony donald steven andrew kenneth joshua kevin brian george timothy ronald edward jason jeffrey ryan"
+    " jacob gary nicholas eric jonathan stephen larry justin scott brandon benjamin samuel gregory alexander patrick frank raymond"
+    " jack dennis jerry tyler aaron jose adam nathan henry zachary douglas kyle noah ethan jeremy walter keith roger terry sean"
+    " gerald carl harold dylan arthur lawrence jesse bryan billy bruce gabriel joe logan alan albert willie elijah randy vincent"
+    " liam oliver harry oscar leo luke simon martin philip ian graham stuart colin neil nigel trevor owen evan lucas jean michel"
+    " andré philippe alain bernard jacques françois christophe laurent nicolas frédéric olivier sébastien julien thierry pascal"
+    " éric stéphane gérard marcel guillaume antoine mathieu alexandre maxime hugo louis théo benoît étienne rené yves luc marc"
+    " gilles claude didier bruno xavier émile klaus jürgen wolfgang dieter manfred uwe günter horst helmut gerhard heinz werner"
+    " bernd rainer stefan andreas matthias jörg sven torsten karl heinrich friedrich otto fritz kurt lukas felix jonas maximilian"
+    " tobias florian sebastian markus ralf holger jens kai lars niklas moritz johannes joachim ulrich antonio josé manuel francisco"
+    " javier miguel ángel jesús pedro alejandro rafael fernando luis sergio pablo jorge alberto álvaro diego adrián raúl enrique"
+    " ramón vicente andrés joaquín eduardo ricardo roberto iván rubén óscar mario gonzalo ignacio emilio esteban felipe gustavo"
+    " hernán rodrigo tomás",
+    "mary patricia jennifer linda elizabeth barbara susan jessica sarah karen anna maria julia claire sofia carmen emily lisa"
+    " nancy betty sandra margaret ashley kimberly donna michelle carol amanda melissa deborah stephanie rebecca laura sharon"
+    " cynthia kathleen amy angela shirley brenda emma pamela nicole helen samantha katherine christine debra rachel carolyn janet"
+    " catherine heather diane olivia julie joyce ruth kelly lauren christina joan evelyn judith andrea hannah megan cheryl"
+    " jacqueline martha madison teresa gloria sara janice kathryn ann isabella abigail sophia alice judy denise amber doris marilyn"
+    " danielle beverly theresa diana natalie brittany kayla alexis lucy chloe ella mia zoe fiona gillian nora molly marie nathalie"
+    " isabelle sylvie françoise monique anne sophie céline sandrine valérie véronique aurélie camille léa manon chloé inès juliette"
+    " hélène élodie émilie brigitte chantal martine pauline mathilde amélie agnès odile simone yvette geneviève ursula monika petra"
+    " sabine renate helga karin ingrid erika gisela claudia susanne gabriele birgit heike anja katrin silke ute katharina johanna"
+    " lena lea hanna greta frieda annika anke bettina kerstin martina sigrid hildegard jana nadine franziska josefa isabel ana"
+    " pilar francisca lucía paula marta elena cristina raquel beatriz silvia mónica irene nuria rocío natalia yolanda sonia"
+    " margarita alicia inés gabriela valentina ximena fernanda daniela adriana",
     "иван пётр сергей алексей дмитрий андрей николай михаил владимир павел",
     "анна мария елена ольга наталья татьяна ирина светлана екатерина юлия",
 )
@@ -37,7 +62,22 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr
 
 _WORD = r"[^\W\d_]+"
 _CAPITALIZED = r"(?:(?=[A-ZÀ-ÖØ-ÞΑ-ΩА-ЯЁ])" + _WORD + r"(?:[-'’](?=[A-ZÀ-ÖØ-ÞΑ-ΩА-ЯЁ])" + _WORD + r")*)"
-_KNOWN = "|".join(name.capitalize() for line in FIRST_NAMES for name in line.split())
+
+
+def _any_of(names: set[str]) -> str:
+    """A pattern for any of the names, divided by their first letters so that most words fail at once."""
+    rests: dict[str, list[str]] = {}
+    for name in sorted(names):
+        rests.setdefault(name[0], []).append(name[1:])
+    return rf"(?=[{''.join(rests)}])(?:{'|'.join(f'{first}(?:{"|".join(rest)})' for first, rest in rests.items())})"
+
+
+_KNOWN = _any_of({name.capitalize() for line in FIRST_NAMES for name in line.split()})
+# Phone numbers without a country code, as written in North America, France, Germany or Britain, and Spain.
+_NATIONAL = (
+    r"\d{3}[ .-]\d{3}[ .-]\d{4}|0[1-9](?:[ .-]?\d{2}){4}|0[1-9]\d{1,3}[ /-](?:\d{5,8}|\d{2,4}(?:[ -]\d{2,4}){1,3})"
+    r"|(?<!\d[ ,.-])[6-9]\d{2}(?:(?:[ -]\d{3}){2}|(?:[ -]\d{2}){3})(?![ ,.-]\d)"
+)
 PATTERNS = {
     "email": r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?i:\b(?:token|secret|passw(?:or)?d|api[_ -]?key|access[_ -]?key)\b[\"']?\s*[=:]\s*[\"']?)(?P<value>[\w/+.-]{8,})",
@@ -45,8 +85,11 @@ PATTERNS = {
     "card": r"(?<![\d.])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4})(?!\d)",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w+])(?P<country>\+\d{1,3}[ .-]?)?(?P<number>\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|(?(country)\d{2,4}(?:[ .-]?\d{2,4}){2,4}|\d{3}[ .-]\d{3}[ .-]\d{4}))(?!\d)",
-    "name": rf"\b(?:(?:{'|'.join(TITLES.split())})\b\.?[ ]+(?P<titled>{_CAPITALIZED}(?:[ ]{_CAPITALIZED})?)|(?P<full>(?:{_KNOWN})[ ]{_CAPITALIZED}))",
+    "phone": (
+        r"(?<![\w+])(?P<country>\+\d{1,3}[ .-]?)?(?P<number>\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}"
+        rf"|(?(country)\d{{2,4}}(?:[ .-]?\d{{2,4}}){{2,4}}|(?:{_NATIONAL})))(?!\d)"
+    ),
+    "name": rf"\b(?:(?:{'|'.join(TITLES.split())})\b\.?[ ]+(?P<titled>{_CAPITALIZED}(?:[ ]{_CAPITALIZED})?)|(?P<full>{_KNOWN}(?:-{_CAPITALIZED})?(?:[ ](?:{_KNOWN}|[A-Z]\.))?[ ]{_CAPITALIZED}))",
 }
 #: What is replaced of a match, where that is not all of it.
 _PARTS = {"secret": ("value",), "phone": ("number",), "name": ("titled", "full")}
@@ -107,7 +150,14 @@ class Surrogates:
     def digits(self, text: str, label: str) -> str:
         """Other digits in the same layout. The same number in another layout gets the same digits."""
         found = re.sub(r"\D", "", text)
-        new = iter(self.pattern(found, label))
+        if label == "phone":
+            # The first digit, and whether the second is 0, tell a country's numbers from others.
+            rest = self.pattern(found[1:], label)
+            while (rest[0] == "0") != (found[1] == "0"):
+                rest = self.pattern(rest, label)
+            new = iter(found[0] + rest)
+        else:
+            new = iter(self.pattern(found, label))
         return re.sub(r"\d", lambda _: next(new), text)
 
     def name(self, word: str) -> str:
