@@ -138,19 +138,20 @@ def _gradients(net: ByteNetwork, symbols: np.ndarray, target: np.ndarray, balanc
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", texts_per_language: int = 400, text_chars: int = 2000) -> ByteNetwork | None:
     """Train on at most ``texts_per_language`` passages of ``text_chars`` characters for each language.
 
-    Rows without a text or a language teach nothing; without any other row there is no network.
+    Copies of a text count once. Rows without a text or a language teach nothing; without any other row there is no network.
     """
     text, lang = F.col(text_col), F.col(lang_col)
     order = F.xxhash64(text)
     first = 1 + F.pmod(order, F.greatest(F.lit(1), F.length(text) - text_chars))
-    rows = (
-        labelled.where(lang.isNotNull() & text.rlike(r"\p{L}"))
-        .select(lang.alias("lang"), order.alias("order"), text.substr(first.cast("int"), F.lit(text_chars)).alias("text"))
+    passages = labelled.where(lang.isNotNull() & text.rlike(r"\p{L}")).select(
+        lang.alias("lang"), order.alias("order"), text.substr(first.cast("int"), F.lit(text_chars)).alias("text")
+    )
+    chosen = (
+        passages.select("lang", "order").distinct()
         .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
-        .where(F.col("n") <= texts_per_language)
-        .orderBy("lang", "order")
-        .toArrow()
+        .where(F.col("n") <= texts_per_language).drop("n")
     )
+    rows = passages.join(F.broadcast(chosen), ["lang", "order"]).groupBy("lang", "order").agg(F.first("text").alias("text")).orderBy("lang", "order").toArrow()
     return train_network(rows["text"], rows["lang"].to_pylist()) if rows.num_rows else None
 
 
