@@ -3,7 +3,7 @@
 An Arrow string column keeps all its texts in one byte buffer, so the words of
 thousands of documents are found and hashed with a few numpy operations. A
 word's hash is a polynomial over random values of its bytes, taken from prefix
-sums modulo 2**64; capital A-Z count as small letters.
+sums modulo 2**64; capital A-Z count as small letters unless asked otherwise.
 """
 
 from __future__ import annotations
@@ -55,10 +55,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
+@lru_cache(maxsize=2)
+def _byte_values(fold_case: bool) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-    values[0x41:0x5B] = values[0x61:0x7B]
+    if fold_case:
+        values[0x41:0x5B] = values[0x61:0x7B]
     return values
 
 
@@ -86,7 +87,15 @@ def row_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tupl
         row = last
 
 
-def hashed_words(texts: pa.Array, word_bytes: np.ndarray = SPACES) -> Iterator[Words]:
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """Hashes of the bytes from ``starts`` to ``ends``."""
+    size = max(CHUNK_BYTES * 2, 1 << (len(data) + 1).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_byte_values(fold_case)[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts])
+
+
+def hashed_words(texts: pa.Array, word_bytes: np.ndarray = SPACES, fold_case: bool = True) -> Iterator[Words]:
     """The words of every text: the longest runs of ``word_bytes``. Null counts as empty."""
     for row, offsets, data in row_chunks(texts):
         inside = word_bytes[data]
@@ -100,10 +109,7 @@ def hashed_words(texts: pa.Array, word_bytes: np.ndarray = SPACES) -> Iterator[W
         after[:-1] = inside[1:]
         after[edges[1:] - 1] = False
         ends = np.flatnonzero(inside & ~after) + 1
-        size = max(CHUNK_BYTES * 2, 1 << (len(data) + 1).bit_length())
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_byte_values()[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts])
+        hashes = span_hashes(data, starts, ends, fold_case)
         yield Words(row, np.searchsorted(starts, offsets), hashes, data, starts, ends, offsets)
 
 
