@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.llm.words import Words, hashed_words, mix, run_hashes, span_hashes
@@ -160,12 +160,11 @@ def learn_line_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     All lines of a text count as labelled like the text. Copies of a text count once. Unless there are texts of both
     kinds, there is no model.
     """
-    ids = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).distinct()
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("order"), F.left(F.col(text_col), F.lit(text_chars)).alias("text")).where("text is not null")
-    known = texts.join(ids, "id").select("label", "order", "text")
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("order"))
-    chosen = known.select("label", "order").distinct().withColumn("n", rank).where(F.col("n") <= texts_per_label).drop("n")
-    rows = known.join(F.broadcast(chosen), ["label", "order"]).groupBy("label", "order").agg(F.first("text").alias("text")).orderBy("order", "label").toArrow()
+    ids = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("order"), F.left(F.col(text_col), F.lit(text_chars)).alias("text"))
+    known = texts.select("id", "order").join(ids, "id").select("label", "order").distinct()
+    good, bad = (known.where(F.col("label") == label).orderBy("order").limit(texts_per_label) for label in (1, 0))
+    rows = texts.join(F.broadcast(good.unionByName(bad)), "order").groupBy("label", "order").agg(F.first("text").alias("text")).orderBy("order", "label").toArrow()
     good = rows["label"].to_numpy() == 1
     if good.all() or not good.any():
         return None
