@@ -49,10 +49,9 @@ def _micros_of_day(ts: Column) -> Column:
             + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long"))
 
 
-def days_since(origin: str, ts: Column | str) -> Column:
-    """Days from midnight of the date ``origin`` to ``ts``, with their fraction."""
-    t = _col(ts)
-    return F.datediff(F.to_date(t), F.lit(origin).cast("date")) + _micros_of_day(t) / 86_400_000_000
+def day_fraction(ts: Column | str) -> Column:
+    """The part of its day that has passed at ``ts``, from 0 to below 1."""
+    return _micros_of_day(_col(ts)) / 86_400_000_000
 
 
 def whole_days_between(start: Column | str, end: Column | str) -> Column:

@@ -17,7 +17,7 @@ from adtrail.operators import spend as spend_ops
 from adtrail.operators.touch import (LEAD_COLUMNS, credit_leads, first_visit as
                                      first_visit_op, paid_visits as paid_visits_op,
                                      visits_with_later_leads)
-from adtrail.plans import attribution, campaigns, channels, closing, economics, funnel
+from adtrail.plans import attribution, campaigns, channels, closing, economics, funnel, journeys
 from adtrail.plans import leads as lead_plans
 from adtrail.plans import lifetime, quality, revision, traffic
 from adtrail.plans import requests as requests_plan
@@ -412,6 +412,24 @@ def multi_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revision.multi_touch_attribution(t.sessions, t.leads, RULES)
 
 
+def conversion_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases and revenue per sequence of mediums that led to them."""
+    t = load_tables(spark, tables_dir)
+    return journeys.conversion_paths(t.sessions, t.leads, RULES)
+
+
+def channel_removal_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per medium, the share of sales that would be lost without it."""
+    t = load_tables(spark, tables_dir)
+    return journeys.channel_removal_effect(t.sessions, t.leads, RULES)
+
+
+def channel_coalition_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers divided among the paid mediums by what each adds to the others."""
+    t = load_tables(spark, tables_dir)
+    return journeys.channel_coalition_credit(t.sessions, t.leads, RULES)
+
+
 def requested_campaign_reports(spark: SparkSession, tables_dir: str,
                                requests=requests_plan.STANDARD_REQUESTS) -> DataFrame:
     """Campaign-day performance for requests with their own mediums, sources and row limit."""

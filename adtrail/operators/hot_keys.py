@@ -109,3 +109,10 @@ def grid_right(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     return (tagged.withColumn("_s2", F.when(m > 1, _row_salt(columns, m)).otherwise(F.lit(0)))
             .withColumn("_s1", F.explode(F.sequence(F.lit(0), n - 1)))
             .drop("_n", "_m"))
+
+
+def rows_of_keys(rows: DataFrame, keys: DataFrame, key: str, cells: int = 16) -> DataFrame:
+    """The rows whose ``key`` is among ``keys``, a much shorter list; each key's rows are dealt to ``cells`` tasks."""
+    dealt = keys.select(key).distinct().withColumn("_cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1))))
+    cell = F.pmod(F.xxhash64(*rows.columns), F.lit(cells)).cast("int")
+    return rows.withColumn("_cell", cell).join(dealt, [key, "_cell"], "left_semi").select(*rows.columns)

@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.config import DEFAULT_RULES, Rules
-from adtrail.functions.calendar import days_since, month_text, week_of_month
-from adtrail.operators.running import running_totals
+from adtrail.functions.calendar import month_text, week_of_month
+from adtrail.operators.hot_keys import rows_of_keys
+from adtrail.operators.running import fading_totals, latest_before, running_totals
 from adtrail.operators.touch import UTM, matchable_leads, paid_visits
 from adtrail.plans.attribution import credited_purchases
 
-# Recency weights are powers of two of the days since this date; they stay in range for 19 years on either side.
-WEIGHT_ORIGIN = "2023-01-01"
-
 
 def distinct_purchases(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Purchase leads with a visitor and a time; rows that share a lead_id are copies."""
@@ -109,32 +107,37 @@ def multi_touch_attribution(sessions: DataFrame, leads: DataFrame, rules: Rules
 
     A purchase is shared among all its visitor's paid clicks at or before it, evenly
     and by recency (a click's weight halves every ``half_life_days``). No pairs of
-    clicks and purchases are formed: totals over the clicks before a purchase give its
-    shares, and totals over the purchases after a click give what that click receives.
+    clicks and purchases are formed: purchases are added up at the latest click before
+    them, totals over the earlier clicks give their shares, and totals over the later
+    purchases give what each click receives.
     """
-    purchases = distinct_purchases(leads, rules).select(
-        "visitor_id", F.col("created_at").alias("at"), F.lit(1).alias("touched"),
-        F.coalesce("amount", F.lit(0)).cast("double").alias("amount"))
-    weight = F.pow(F.lit(2.0), days_since(WEIGHT_ORIGIN, "visit_date") / half_life_days)
     clicks = (dated_paid_visits(sessions, rules).distinct()
-              .join(purchases.select("visitor_id").distinct(), "visitor_id", "left_semi")
-              .select("visitor_id", F.col("visit_date").alias("at"), *UTM,
-                      F.lit(1.0).alias("clicks"), weight.alias("weights")))
-    before = running_totals(purchases.unionByName(clicks.drop(*UTM), allowMissingColumns=True),
-                            "visitor_id", "at", ["clicks", "weights"])
-    shares = before.where("touched = 1 and clicks > 0").select(
-        "visitor_id", "at", "touched", (1 / F.col("clicks")).alias("even"),
-        (1 / F.col("weights")).alias("recent"), (F.col("amount") / F.col("clicks")).alias("even_amount"),
+              .select("visitor_id", F.col("visit_date").alias("at"), *UTM, F.lit(1.0).alias("clicks")))
+    purchases = latest_before(
+        distinct_purchases(leads, rules).select("visitor_id", "created_at", F.coalesce("amount", F.lit(0)).cast("double").alias("amount")),
+        clicks.select("visitor_id", "at"), "visitor_id", "created_at", "at").where("touch is not null")
+    bought = purchases.groupBy("visitor_id", F.col("touch.at").alias("at")).agg(
+        F.count(F.lit(1)).alias("touched"), F.sum("amount").alias("amount"))
+    clicks = rows_of_keys(clicks, bought, "visitor_id").withColumn("weights", F.col("clicks"))
+    events = bought.unionByName(clicks.drop(*UTM), allowMissingColumns=True)
+    evenly = running_totals(events, "visitor_id", "at", ["clicks"]).where("touched > 0").select(
+        "visitor_id", "at", "touched", (F.col("touched") / F.col("clicks")).alias("even"),
+        (F.col("amount") / F.col("clicks")).alias("even_amount"))
+    recently = fading_totals(events, "visitor_id", "at", ["weights"], half_life_days).where("touched > 0").select(
+        "visitor_id", "at", (F.col("touched") / F.col("weights")).alias("recent"),
         (F.col("amount") / F.col("weights")).alias("recent_amount"))
-    sums = ["touched", "even", "recent", "even_amount", "recent_amount"]
-    after = running_totals(clicks.unionByName(shares, allowMissingColumns=True),
-                           "visitor_id", "at", sums, backwards=True).where("clicks = 1 and touched > 0")
-    received = after.groupBy("visitor_id", *UTM).agg(
+
+    def received(shares: DataFrame, sums: list[str], *half_life: float) -> DataFrame:
+        totals = fading_totals if half_life else running_totals
+        after = totals(clicks.unionByName(shares, allowMissingColumns=True), "visitor_id", "at", sums, *half_life, backwards=True)
+        return after.where("clicks > 0")
+
+    even = received(evenly, ["touched", "even", "even_amount"]).groupBy("visitor_id", *UTM).agg(
         # A triple's first click is followed by all purchases that the triple touches.
-        F.max("touched").alias("touched"), F.sum("even").alias("even"),
-        F.sum(F.col("recent") * F.col("weights")).alias("recent"), F.sum("even_amount").alias("even_amount"),
-        F.sum(F.col("recent_amount") * F.col("weights")).alias("recent_amount"))
-    return received.groupBy(*UTM).agg(
+        F.max("touched").alias("touched"), F.sum("even").alias("even"), F.sum("even_amount").alias("even_amount"))
+    recent = received(recently, ["recent", "recent_amount"], half_life_days).groupBy("visitor_id", *UTM).agg(
+        F.sum("recent").alias("recent"), F.sum("recent_amount").alias("recent_amount"))
+    return (even.unionByName(recent, allowMissingColumns=True).groupBy(*UTM).agg(
         F.sum("touched").alias("purchases_touched"), F.sum("even").alias("purchases_even"),
         F.sum("recent").alias("purchases_recent"), F.sum("even_amount").alias("revenue_even"),
-        F.sum("recent_amount").alias("revenue_recent"))
+        F.sum("recent_amount").alias("revenue_recent")).where("purchases_touched > 0"))

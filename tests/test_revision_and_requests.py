@@ -11,6 +11,7 @@ import pytest
 from adtrail import jobs
 from adtrail.config import PAID_MEDIUMS
 from adtrail.plans.requests import CampaignRequest
+from adtrail.plans.revision import multi_touch_attribution
 from adtrail.sources.tables import AD_SPEND_SCHEMA, LEADS_SCHEMA, SESSIONS_SCHEMA, MarketingTables
 from tests.builders import VK, YA, small_tables, write_tables
 
@@ -53,6 +54,20 @@ def test_purchases_are_shared_among_all_earlier_clicks(spark, case):
     assert {tuple(r[:3]): list(r[3:]) for r in rows} == {k: pytest.approx(v) for k, v in expected.items()}
 
 
+def test_clicks_of_any_date_share_purchases(spark):
+    """Also where the only clicks are decades old, or a visitor has clicked every year for a century."""
+    at = datetime(2050, 3, 1, 12)
+    clicks = [("old", datetime(1970, 1, 1), "a"), ("two", at - timedelta(days=7), "b"), ("two", at, "c"), ("far", datetime(1970, 1, 1), "d"), ("far", at, "e"),
+              *(("yearly", datetime(year, 3, 1, 12), str(year)) for year in range(1960, 2051))]
+    sessions = spark.createDataFrame([(v, t, "vk", "cpc", c) for v, t, c in clicks], SESSIONS_SCHEMA)
+    leads = spark.createDataFrame([(v, v, at, 300, None, 142) for v in ("old", "two", "far", "yearly")], LEADS_SCHEMA)
+    found = {r.utm_campaign: (r.purchases_recent, r.revenue_recent) for r in multi_touch_attribution(sessions, leads).collect()}
+    assert [found[c][0] for c in "abcde"] == pytest.approx([1, 1 / 3, 2 / 3, 0, 1])
+    assert found["2050"] == pytest.approx((1, 300))
+    assert found["1960"][0] < 1e-30
+    assert sum(p for p, _ in found.values()) == pytest.approx(4)
+
+
 def test_each_day_is_restated_as_known_at_every_later_day(spark, case):
     folder, clicks, purchases = case
     days, expected = sorted({c[1].date() for c in clicks} | {p[2].date() for p in purchases}), {}
