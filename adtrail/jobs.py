@@ -9,6 +9,8 @@ return the table as written.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from adtrail.operators import spend as spend_ops
 from adtrail.operators.touch import (LEAD_COLUMNS, credit_leads, first_visit as
                                      first_visit_op, paid_visits as paid_visits_op,
                                      visits_with_later_leads)
-from adtrail.plans import attribution, campaigns, channels, closing, economics, funnel, journeys
+from adtrail.plans import attribution, audiences, campaigns, channels, closing, economics, funnel, journeys
 from adtrail.plans import leads as lead_plans
 from adtrail.plans import lifetime, quality, revision, traffic
 from adtrail.plans import requests as requests_plan
@@ -430,6 +432,26 @@ def channel_coalition_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.channel_coalition_credit(t.sessions, t.leads, RULES)
 
 
+def channel_audience_overlap(spark: SparkSession, tables_dir: str,
+                             periods: audiences.Periods = audiences.JUNE_HALVES) -> DataFrame:
+    """Visitors that each pair of mediums shares per period, from stored daily audience summaries."""
+    daily = publish(spark, audiences.daily_audiences(load_tables(spark, tables_dir).sessions), "daily_audiences")
+    return audiences.channel_audience_overlap(daily, periods)
+
+
+def purchase_survival_by_medium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of visitors without a purchase after each number of days, per first medium."""
+    t = load_tables(spark, tables_dir)
+    return audiences.purchase_survival_by_medium(t.sessions, t.leads, RULES)
+
+
+def lead_propensity_scores(spark: SparkSession, tables_dir: str,
+                           cutoff: datetime = datetime(2023, 6, 16)) -> DataFrame:
+    """Known visitors scored by their chance to leave a lead in the two weeks from ``cutoff``."""
+    t = load_tables(spark, tables_dir)
+    return audiences.lead_propensity_scores(t.sessions, t.leads, cutoff, rules=RULES)
+
+
 def requested_campaign_reports(spark: SparkSession, tables_dir: str,
                                requests=requests_plan.STANDARD_REQUESTS) -> DataFrame:
     """Campaign-day performance for requests with their own mediums, sources and row limit."""

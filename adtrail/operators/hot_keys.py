@@ -111,6 +111,27 @@ def grid_right(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
             .drop("_n", "_m"))
 
 
+def join_one_per_key(rows: DataFrame, ones: DataFrame, key: str, one_key: str, condition: Column | None = None,
+                     how: str = "inner", split_rows: int = DEFAULT_SPLIT_ROWS,
+                     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+    """Join ``rows`` with ``ones``, which has at most one row per key, on the keys and any ``condition``.
+
+    A key with more than ``split_rows`` rows is joined in several cells: its rows are dealt
+    to them by a hash of their columns, and its single row of ``ones`` is copied to each. The
+    busiest ``max_hot_keys`` keys are found by a grouped count and broadcast within the same job.
+    """
+    busy = (rows.groupBy(key).count().where(F.col("count") > split_rows)
+            .orderBy(F.desc("count"), key).limit(max_hot_keys)
+            .select(F.col(key).alias("_busy"), F.ceil(F.col("count") / F.lit(split_rows)).cast("int").alias("_cells")))
+    cells = F.coalesce("_cells", F.lit(1))
+    dealt = (rows.join(F.broadcast(busy), F.col(key) == F.col("_busy"), "left")
+             .select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), cells).cast("int").alias("_cell")))
+    copied = (ones.join(F.broadcast(busy), F.col(one_key) == F.col("_busy"), "left")
+              .select(*ones.columns, F.explode(F.sequence(F.lit(0), cells - 1)).alias("_copy")))
+    meets = (F.col(key) == F.col(one_key)) & (F.col("_cell") == F.col("_copy"))
+    return dealt.join(copied, meets if condition is None else meets & condition, how).drop("_cell", "_copy")
+
+
 def rows_of_keys(rows: DataFrame, keys: DataFrame, key: str, cells: int = 16) -> DataFrame:
     """The rows whose ``key`` is among ``keys``, a much shorter list; each key's rows are dealt to ``cells`` tasks."""
     dealt = keys.select(key).distinct().withColumn("_cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1))))

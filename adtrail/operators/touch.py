@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adtrail.config import PAID_MEDIUMS
 from adtrail.operators.hot_keys import (DEFAULT_MAX_HOT_KEYS, DEFAULT_SPLIT_ROWS, grid_left,
-                                        grid_right, hot_keys)
+                                        grid_right, hot_keys, join_one_per_key)
 
 UTM = ("utm_source", "utm_medium", "utm_campaign")
 LEAD_COLUMNS = ("lead_id", "created_at", "amount", "closing_reason", "status_id")
@@ -91,20 +91,16 @@ def latest_lead(leads: DataFrame) -> DataFrame:
 
 
 def credit_leads(leads: DataFrame, touches: DataFrame, time_col: str = "visit_date",
-                 how: str = "inner") -> DataFrame:
+                 how: str = "inner", split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Attach to each lead the visitor's single touch row if the lead is at or after it.
 
-    ``touches`` holds at most one row per visitor (a latest or first visit), so
-    the join is many-to-one. A visitor's leads stay in one task, since the touches come
-    from an aggregate that Spark does not split. The touch's columns keep their names; the lead's
-    ``visitor_id`` is kept.
+    ``touches`` holds at most one row per visitor (a latest or first visit), so the join is
+    many-to-one. A visitor with more than ``split_rows`` leads is joined in several tasks. The
+    touch's columns keep their names; the lead's ``visitor_id`` is kept.
     """
-    lead_side = matchable_leads(leads)
-    touch_side = touches.where(F.col(time_col).isNotNull()).withColumnRenamed(
-        "visitor_id", "_tv")
-    cond = ((lead_side["visitor_id"] == touch_side["_tv"])
-            & (lead_side["created_at"] >= touch_side[time_col]))
-    return lead_side.join(touch_side, cond, how).drop("_tv")
+    touch_side = touches.where(F.col(time_col).isNotNull()).withColumnRenamed("visitor_id", "_tv")
+    return join_one_per_key(matchable_leads(leads), touch_side, "visitor_id", "_tv",
+                            F.col("created_at") >= F.col(time_col), how, split_rows).drop("_tv")
 
 
 def split_null_keys(df: DataFrame, keys: Iterable[str]) -> tuple[DataFrame, DataFrame]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adtrail.config import DEFAULT_RULES, Rules
 from adtrail.functions.calendar import whole_days_between
+from adtrail.operators.hot_keys import join_one_per_key
 from adtrail.operators.touch import (LEAD_COLUMNS, UTM, credit_leads, last_visit,
                                      latest_lead, paid_visits)
 
@@ -98,7 +99,7 @@ def unattributed_leads(sessions: DataFrame, leads: DataFrame) -> DataFrame:
             .agg(F.min("visit_date").alias("_first"))
             .withColumnRenamed("visitor_id", "_sv"))
     keyed = leads.where(F.col("visitor_id").isNotNull())
-    joined = keyed.join(seen, keyed["visitor_id"] == seen["_sv"], "left")
+    joined = join_one_per_key(keyed, seen, "visitor_id", "_sv", how="left")
     unmatched = (joined.where(F.col("_sv").isNull() | F.col("created_at").isNull()
                               | F.col("_first").isNull()
                               | (F.col("_first") > F.col("created_at")))

@@ -61,15 +61,18 @@ class SchemaMismatch(ValueError):
     """A raw table lacks a declared column."""
 
 
-def _checked_cast(name: str, column: Column, source: T.DataType,
+def _checked_cast(name: str, column: Column, source: T.StructField,
                   target: T.DataType) -> Column:
     """Cast ``column`` to ``target``; a non-null value that does not cast fails the job.
 
+    A column that is right already stays as it is, without an alias that would keep Spark
+    from seeing that two uses of a table are the same scan.
+
     The check does not depend on the session's ANSI setting: ``try_cast`` gives
     null for a value that does not convert, and ``raise_error`` stops the task.
     """
-    if source == target:
-        return column.alias(name)
+    if source.dataType == target:
+        return column if source.name == name else column.alias(name)
     converted = column.try_cast(target)
     return (F.when(column.isNotNull() & converted.isNull(),
                    F.raise_error(F.concat(F.lit(f"column {name}: cannot cast "),
@@ -91,7 +94,7 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
         raise SchemaMismatch(f"{table}: missing column(s) {', '.join(missing)}")
     return df.select([
         _checked_cast(f.name, df[present[f.name.lower()].name],
-                      present[f.name.lower()].dataType, f.dataType)
+                      present[f.name.lower()], f.dataType)
         for f in schema.fields
     ])
 

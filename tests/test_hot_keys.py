@@ -14,9 +14,10 @@ from datetime import datetime, timedelta
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from adtrail.operators.hot_keys import hot_keys
-from adtrail.operators.touch import LEAD_COLUMNS, visits_with_later_leads
+from adtrail.operators.touch import LEAD_COLUMNS, credit_leads, visits_with_later_leads
 from adtrail.plans.sql import report_sql
 from adtrail.sources.tables import LEADS_SCHEMA, SESSIONS_SCHEMA, load_tables
 from tests.builders import WON
@@ -119,6 +120,25 @@ def test_grid_pairs_on_real_tables_equal_plain_sql(spark, dataset):
     assert_same_rows([tuple(r) for r in pairs.collect()], expected)
 
 
+def test_a_busy_visitors_leads_are_credited_in_several_tasks(spark, frames):
+    visits, leads, visits_df, leads_df = frames
+    first = visits_df.where("visit_date is not null").groupBy("visitor_id").agg(F.min("visit_date").alias("first"))
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        for how in ("inner", "left"):
+            whole = credit_leads(leads_df, first, "first", how)
+            split = credit_leads(leads_df, first, "first", how, split_rows=2)
+            assert Counter(map(tuple, split.collect())) == Counter(map(tuple, whole.collect()))
+            tasks = split.where("visitor_id = 'leady'").select(F.spark_partition_id()).distinct().count()
+            assert tasks > 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 # Made-up rows: a few visitors (one of them null) and hours (some null), so keys
 # repeat heavily and every grid shape from 1 x 1 upwards occurs.
 _visitors = st.sampled_from(["a", "b", "c", None])

@@ -25,7 +25,7 @@ LAZY = [
     "daily_cost_revenue", "daily_traffic_by_source", "approx_daily_channel_visitors",
     "lead_close_p90_by_source", "campaign_spend_pacing", "attributed_revenue_by_week",
     "campaign_budget_alerts", "lead_response_by_status", "campaign_spend_share_by_week",
-    "paid_visit_gap_days", "first_to_last_touch_days",
+    "paid_visit_gap_days", "first_to_last_touch_days", "conversion_paths",
 ]
 
 
@@ -66,3 +66,12 @@ def test_funnel_windows_are_partitioned_by_visitor_hour(spark):
     for line in plan.splitlines():
         if "Window [" in line:
             assert "visitor_id" in line
+
+
+@pytest.mark.parametrize("name", ["daily_channel_funnel", "weekly_channel_funnel", "overall_conversion", "channel_cost_revenue_fanout"])
+def test_funnels_scan_the_visits_once(spark, name):
+    df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    df.collect()
+    executed = plan_text(df).split("== Initial Plan ==")[0]
+    scans = [line for line in executed.splitlines() if "FileScan parquet" in line and "sessions.parquet" in line]
+    assert len(scans) == 1
