@@ -49,6 +49,12 @@ def _micros_of_day(ts: Column) -> Column:
             + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long"))
 
 
+def instant_micros(ts: Column | str) -> Column:
+    """Microseconds from the start of 1970 to a timestamp without zone, in any session time zone."""
+    t = _col(ts)
+    return F.datediff(F.to_date(t), F.lit("1970-01-01")).cast("long") * 86_400_000_000 + _micros_of_day(t)
+
+
 def day_fraction(ts: Column | str) -> Column:
     """The part of its day that has passed at ``ts``, from 0 to below 1."""
     return _micros_of_day(_col(ts)) / 86_400_000_000

@@ -19,9 +19,10 @@ from adtrail.operators import spend as spend_ops
 from adtrail.operators.touch import (LEAD_COLUMNS, credit_leads, first_visit as
                                      first_visit_op, paid_visits as paid_visits_op,
                                      visits_with_later_leads)
-from adtrail.plans import attribution, audiences, campaigns, channels, closing, economics, funnel, journeys
+from adtrail.plans import (attribution, audiences, campaigns, change_feed, channels, closing, economics,
+                           forecast, funnel, journeys)
 from adtrail.plans import leads as lead_plans
-from adtrail.plans import lifetime, quality, revision, traffic
+from adtrail.plans import lifetime, quality, refunds, revision, spend_levels, traffic
 from adtrail.plans import requests as requests_plan
 from adtrail.sources.outputs import publish
 from adtrail.sources.tables import load_tables
@@ -452,6 +453,39 @@ def lead_propensity_scores(spark: SparkSession, tables_dir: str,
     return audiences.lead_propensity_scores(t.sessions, t.leads, cutoff, rules=RULES)
 
 
+def campaign_spend_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days on which each campaign's spend kept one level."""
+    t = load_tables(spark, tables_dir)
+    return spend_levels.campaign_spend_change_points(t.vk_ads, t.ya_ads)
+
+
+def invalid_click_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend to reclaim for clicks of automated visitors, which are written as evidence."""
+    t = load_tables(spark, tables_dir)
+    evidence = publish(spark, refunds.automated_clicks(t.sessions, rules=RULES), "automated_clicks")
+    return refunds.invalid_click_refunds(t.sessions, evidence, t.vk_ads, t.ya_ads, RULES)
+
+
+def campaign_purchase_forecast(spark: SparkSession, tables_dir: str,
+                               cutoff: datetime = datetime(2023, 7, 1)) -> DataFrame:
+    """Purchases that each day's clicks will have brought in the end, as expected at ``cutoff``."""
+    t = load_tables(spark, tables_dir)
+    return forecast.campaign_purchase_forecast(t.sessions, t.leads, cutoff, RULES)
+
+
+def attribution_change_feed(spark: SparkSession, tables_dir: str, log: str | None = None) -> DataFrame:
+    """Every change of a visitor's credited click or purchases, appended to the log in the folder ``log``.
+
+    Without ``log`` a new one is begun.
+    """
+    from adtrail.session import new_run_id
+    from adtrail.sources.outputs import output_root
+
+    t = load_tables(spark, tables_dir)
+    log = log or f"{output_root(spark)}/attribution_changes/log={new_run_id()}"
+    return change_feed.append_changes(spark, log, t.sessions, t.leads, rules=RULES)
+
+
 def requested_campaign_reports(spark: SparkSession, tables_dir: str,
                                requests=requests_plan.STANDARD_REQUESTS) -> DataFrame:
     """Campaign-day performance for requests with their own mediums, sources and row limit."""

@@ -65,6 +65,13 @@ def last_visit(visits: DataFrame, columns: Iterable[str] = UTM) -> DataFrame:
                  out_time="visit_date")
 
 
+def one_visit_per_instant(visits: DataFrame) -> DataFrame:
+    """Of a visitor's paid visits at one instant, the first by source, medium and campaign, nulls last."""
+    labels = F.min(F.struct(*[x for c in UTM for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])).alias("_l")
+    return (visits.groupBy("visitor_id", "visit_date").agg(labels)
+            .select("visitor_id", "visit_date", *[F.col(f"_l.{c}").alias(c) for c in UTM]))
+
+
 def first_visit(sessions: DataFrame) -> DataFrame:
     """Each visitor's earliest visit of any kind; a null visit_date ranks last.
 
