@@ -73,8 +73,11 @@ def _links(docs: DataFrame, classes: DataFrame, shingle_words: int, min_percent:
     sets = docs.where("id is not null").withColumn("hash", F.xxhash64("id")).mapInArrow(
         _shingle_sets(shingle_words, chosen), "node long, n_shingles long, mark_a long, mark_b long, shingles array<long>"
     )
+    # Repeated rows of a document have the same set; it is compared once.
+    marks = ["node", "n_shingles", "mark_a", "mark_b"]
+    sets = sets.groupBy(marks).agg(F.first("shingles").alias("shingles"))
     return (
-        cells.join(sets, ["node", "n_shingles", "mark_a", "mark_b"])
+        cells.join(sets, marks)
         .select("component", "cell", "node", "shingles")
         .groupBy("component", "cell")
         .applyInArrow(_forest(min_percent), "a long, b long")

@@ -42,6 +42,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        normalizer = self._tokenizer.normalizer
+        self._ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self._forget()
 
     def _forget(self) -> None:
@@ -65,7 +67,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array, end_id: int):
         """For runs of consecutive rows: the first row, all ids with ``end_id`` after each text, and the texts' offsets."""
-        for words in hashed_words(texts):
+        for words in hashed_words(texts, fold_case=self._ignores_case):
             hashes, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
             if len(self._known) > CACHED_WORDS:
                 self._forget()

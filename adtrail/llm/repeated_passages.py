@@ -71,13 +71,16 @@ def _spans(words: Words, min_sentences: int, min_words: int, long_words: int) ->
 
 
 def _span_rows(min_sentences: int, min_words: int, long_words: int, chosen: KeyFilter | None = None):
-    columns = {"hash": pa.int64(), "id": pa.int64(), "at": pa.int32(), "n": pa.int32()}
+    """Runs as ``hash, id, at, n``; of those that may be ``chosen``, also the hash of the whole text."""
+    columns = {"hash": pa.int64(), "id": pa.int64(), "at": pa.int32(), "n": pa.int32()} | ({"text_hash": pa.int64()} if chosen else {})
 
     def make(batch):
         for words in hashed_words(batch["text"]):
             hashes, rows, at, n = _spans(words, min_sentences, min_words, long_words)
             keep = chosen.may_have(hashes) if chosen else slice(None)
-            yield {"hash": hashes[keep].view(np.int64), "id": batch["id"].take(pa.array(rows[keep] + words.start_row)), "at": at[keep], "n": n[keep]}
+            here = pa.array(rows[keep] + words.start_row)
+            found = {"hash": hashes[keep].view(np.int64), "id": batch["id"].take(here), "at": at[keep], "n": n[keep]}
+            yield found | ({"text_hash": batch["text_hash"].take(here)} if chosen else {})
 
     return lambda batches: arrow_rows(batches, columns, make)
 
@@ -92,7 +95,8 @@ def remove_repeated_passages(
     words can stay at that end.
     White space after a removed word goes with it; the rest of a text stays as it is.
     Null texts stay null. Rows without an id stay whole and are not searched. Rows with the
-    same id and text count as one document. An existing ``n_removed`` is replaced.
+    same id and text count as one document. Different texts of one id are cut each by itself; a
+    passage at the same place in them stays in both. An existing ``n_removed`` is replaced.
     """
     docs = docs.drop("n_removed")
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -102,12 +106,14 @@ def remove_repeated_passages(
         .groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("places")).where("places > 1").select("hash", "first")
     )
     later = (
-        texts.mapInArrow(_span_rows(min_sentences, min_words, long_words, KeyFilter(first.select("hash"))), schema)
+        texts.withColumn("text_hash", F.xxhash64("text"))
+        .mapInArrow(_span_rows(min_sentences, min_words, long_words, KeyFilter(first.select("hash"))), schema + ", text_hash long")
         .join(first, "hash").where("struct(id, at) != first")
-        .groupBy("id").agg(F.collect_set(F.expr("at * 4294967296L + n")).alias("removed"))
+        .groupBy("id", "text_hash").agg(F.collect_set(F.expr("at * 4294967296L + n")).alias("removed"))
     )
-    own_id, removed = free_name(docs, "_id"), free_name(docs, "_removed")
-    return docs.join(later.toDF(own_id, removed), F.col(id_col).cast("long") == F.col(own_id), "left").drop(own_id).mapInArrow(
+    own_id, own_text, removed = (free_name(docs, name) for name in ("_id", "_text_hash", "_removed"))
+    same = (F.col(id_col).cast("long") == F.col(own_id)) & (F.xxhash64(text_col) == F.col(own_text))
+    return docs.join(later.toDF(own_id, own_text, removed), same, "left").drop(own_id, own_text).mapInArrow(
         _cutter(text_col, removed), docs.withColumn("n_removed", F.lit(0).cast("long")).schema
     )
 

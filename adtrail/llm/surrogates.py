@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from functools import lru_cache
 
 import pyarrow as pa
@@ -271,7 +272,15 @@ def surrogate_conflicts(docs: DataFrame, key: str, text_col: str = "text") -> Da
     )
 
 
-def documents_without_personal_data(spark: SparkSession, tables: str, key: str = "corpus") -> DataFrame:
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret of ``spark.adtrail.surrogateKey``, or a new one for this run, so that nobody can turn surrogates back.
+
+    Set it if the same people are to get the same surrogates in several runs.
+    """
+    return spark.conf.get("spark.adtrail.surrogateKey", None) or secrets.token_hex(32)
+
+
+def documents_without_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's text with surrogates for personal data, and how many places were replaced."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    return replace_personal_data(docs, key, count_col="n_replaced")
+    return replace_personal_data(docs, surrogate_key(spark), count_col="n_replaced")

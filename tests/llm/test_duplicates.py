@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from adtrail.llm import near_duplicates as module
 from adtrail.llm.decontamination import benchmark_overlap
 from adtrail.llm.near_duplicates import near_duplicates
 from adtrail.llm.repeated_passages import remove_repeated_passages
@@ -133,3 +134,38 @@ def test_benchmark_windows_equal_a_plain_search(spark):
                     ids |= {item} - {None}
         assert (row.n_words, row.n_hit, row.n_items) == (len(text), len(hit), len(ids))
         assert row.contaminated == (bool(hit) and 20 * len(hit) >= len(text))
+
+
+def test_repeated_rows_of_a_document_are_compared_once(spark, monkeypatch):
+    """Thousands of copies of one row would otherwise fill a block that is meant for a bounded number of texts."""
+    rng = random.Random(3)
+    text = words(rng, 100)
+    close = [*text[:50], "changed", *text[51:]]
+    blocks = spark.sparkContext.accumulator(0)
+    compare = module._forest
+
+    def counted(min_percent):
+        forest = compare(min_percent)
+
+        def count(table):
+            blocks.add(table.num_rows)
+            return forest(table)
+
+        return count
+
+    monkeypatch.setattr(module, "_forest", counted)
+    docs = spark.createDataFrame([(1, " ".join(text))] * 2000 + [(2, " ".join(close))], "doc_id long, text string")
+    found = near_duplicates(docs, min_percent=80).groupBy("doc_id", "component_id").count().collect()
+    assert {tuple(r) for r in found} == {(1, 1, 2000), (2, 1, 1)}
+    assert blocks.value == 2
+
+
+def test_a_cut_leaves_other_texts_of_the_id_and_other_documents_alone(spark):
+    rng = random.Random(12)
+    passage, before, other = words(rng, 80), words(rng, 50), words(rng, 200)
+    docs = [(1, " ".join(passage)), (2, " ".join([*before, *passage])), (2, "a short text"), (3, " ".join(other))]
+    found = [(r.doc_id, r.text.strip()) for r in remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)).collect()]
+    cut = next(text for doc, text in found if doc == 2 and text != docs[2][1]).split()
+    assert cut[:50] == before
+    assert len(cut) <= 50 + 7  # a few words at the start of a passage can stay
+    assert {docs[0], docs[2], docs[3]} < set(found)

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from adtrail.llm.language_model import score_texts
-from adtrail.llm.packing import best_fit, default_tokenizer, packed_sequences
+from adtrail.llm.packing import WordTokenizer, best_fit, default_tokenizer, packed_sequences
 from adtrail.llm.vector_search import nearest_vectors
 
 
@@ -119,3 +119,13 @@ def test_pipeline_stages_keep_the_documents_columns(spark):
     assert sizes[0] * 0.7 < sizes[-1] <= sizes[0]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, tables)
     assert packed.select("doc_id").distinct().count() == sizes[-1]
+
+
+def test_words_of_a_case_sensitive_tokenizer_keep_their_ids(tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({"the": 2, "The": 3, "THE": 4, "?": 5}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(str(tmp_path / "words.json"))
+    found = [ids.tolist() for _, ids, _ in WordTokenizer(str(tmp_path / "words.json")).encode(pa.array(["the The THE cat", "The"]), end_id=1)]
+    assert found == [[2, 3, 4, 5, 1, 3, 1]]
