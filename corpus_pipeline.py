@@ -16,7 +16,7 @@ from adtrail.llm.language import UNDETERMINED, identify_language, learn_language
 from adtrail.llm.near_duplicates import near_duplicates
 from adtrail.llm.packing import default_tokenizer, packed_sequences
 from adtrail.llm.shared import free_name, split_by_keys, stored
-from adtrail.llm.surrogates import replace_personal_data
+from adtrail.llm.surrogates import replace_personal_data, surrogate_key
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -52,9 +52,8 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Replaces personal data by surrogates."""
-    key = spark.conf.get("spark.adtrail.surrogateKey", "corpus")
-    return replace_personal_data(docs, key).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replaces personal data by surrogates, made with the secret ``spark.adtrail.surrogateKey`` or a new one."""
+    return replace_personal_data(docs, surrogate_key(spark)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def in_training_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
