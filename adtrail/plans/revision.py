@@ -69,11 +69,12 @@ def attribution_restatement_by_day(sessions: DataFrame, leads: DataFrame,
     credited = (visits.groupBy("visitor_id", F.to_date("visit_date").alias("visit_day"))
                 .agg(F.max("visit_date").alias("last_visit"))
                 .withColumn("until", F.lead("visit_day").over(by_visitor)))
-    bought = purchases.select(F.col("visitor_id").alias("buyer"), "created_at", "amount",
-                              F.to_date("created_at").alias("since"))
-    kept = bought.join(credited, (F.col("buyer") == F.col("visitor_id"))
-                       & (F.col("created_at") >= F.col("last_visit"))
-                       & (F.col("until").isNull() | (F.col("since") < F.col("until"))))
+    bought = purchases.select("visitor_id", "created_at", "amount", F.to_date("created_at").alias("since"))
+    # Only the latest day whose last visit precedes the purchase can hold it, so no pairs are formed.
+    kept = (latest_before(bought, credited.select("visitor_id", "last_visit", "visit_day", "until"),
+                          "visitor_id", "created_at", "last_visit", touch_as="day")
+            .where(F.col("day").isNotNull() & (F.col("day.until").isNull() | (F.col("since") < F.col("day.until"))))
+            .select("day.visit_day", "since", "day.until", "amount"))
     facts = (credited.select("visit_day", F.col("visit_day").alias("since"), "until",
                              F.lit(1).alias("visitors"))
              .unionByName(kept.select("visit_day", "since", "until", F.lit(1).alias("purchases"),
