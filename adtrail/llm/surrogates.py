@@ -7,6 +7,9 @@ gets the same surrogate in every document (coreference), and two different ones
 never share one, without a table of what was seen. A value that would fall on a
 reserved one is permuted on until it is free, which keeps the mapping one to one.
 Known first names are permuted among names of their gender and script.
+
+People are found by a title, a listed first name, a phrase such as "my name is", or an e-mail address or
+international phone number right after the name. Other names in running text stay.
 """
 
 from __future__ import annotations
@@ -61,6 +64,15 @@ FIRST_NAMES = (
 # Titles that a name follows.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra Don Doña Господин Госпожа"
 
+# Phrases that a person's name follows.
+NAME_CUES = ("my name is", "name:", "signed by", "regards,", "sincerely,", "ich heiße", "mein name ist", "je m'appelle", "me llamo", "mi nombre es")
+# Words that stand before an address or number like a name, but name no person.
+OFFICES = "Billing Call Center Contact Customer Department Desk Email Help Info Mail Office Phone Press Sales Service Support Team Tel"
+# What streets are called in English, French and Spanish, and how their names end in German.
+STREETS_AFTER = "Street St Avenue Ave Road Rd Lane Ln Drive Dr Boulevard Blvd Court Ct Square Terrace"
+STREETS_BEFORE = "rue avenue boulevard place chemin Rue Avenue Boulevard Calle Avenida Plaza Paseo"
+STREET_ENDINGS = "straße strasse str weg platz gasse allee"
+
 _WORD = r"[^\W\d_]+"
 _CAPITALIZED = r"(?:(?=[A-ZÀ-ÖØ-ÞΑ-ΩА-ЯЁ])" + _WORD + r"(?:[-'’](?=[A-ZÀ-ÖØ-ÞΑ-ΩА-ЯЁ])" + _WORD + r")*)"
 
@@ -79,22 +91,40 @@ _NATIONAL = (
     r"\d{3}[ .-]\d{3}[ .-]\d{4}|0[1-9](?:[ .-]?\d{2}){4}|0[1-9]\d{1,3}[ /-](?:\d{5,8}|\d{2,4}(?:[ -]\d{2,4}){1,3})"
     r"|(?<!\d[ ,.-])[6-9]\d{2}(?:(?:[ -]\d{3}){2}|(?:[ -]\d{2}){3})(?![ ,.-]\d)"
 )
+_PERSON = rf"(?!(?:{'|'.join((TITLES + ' ' + OFFICES).split())})\b){_CAPITALIZED}(?:[ ][A-Z]\.)?[ ](?!(?:{'|'.join(OFFICES.split())})\b){_CAPITALIZED}"
+_PARTICLES = "de la las los del des du le l"
+_ENDING = rf"(?:{'|'.join(STREET_ENDINGS.split())})"
 PATTERNS = {
-    "email": r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "login": r"\b[a-z][a-z0-9+]*://[^\s:/@]+:(?P<password>[^\s/@]+)@",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?i:\b(?:token|secret|passw(?:or)?d|api[_ -]?key|access[_ -]?key)\b[\"']?\s*[=:]\s*[\"']?)(?P<value>[\w/+.-]{8,})",
+    # Keys that common services issue with a fixed beginning.
+    "key": (
+        r"\b(?:A[KS]IA(?P<cloud>[0-9A-Z]{16})|gh[opsru]_(?P<forge>[0-9A-Za-z]{36,})|xox[abprs]-(?P<chat>[\w-]{10,})"
+        r"|[rs]k_live_(?P<payment>\w{16,})|AIza(?P<maps>[\w-]{35})|eyJ(?P<session>[\w-]{10,500}\.[\w-]{10,}\.[\w-]{10,}))(?![\w-])"
+    ),
+    "ipv6": r"(?<![\w:.])(?=[\w:]*\d)(?:(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}|(?:[\da-fA-F]{1,4}:){1,6}(?::[\da-fA-F]{1,4}){1,6})(?![\w:])",
     "iban": r"\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){3,7}(?:[ ]?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\d.])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4})(?!\d)",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
+    "ip": r"(?<![\d.])(?<!ersion )(?<!elease )(?<!\bv)(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": (
         r"(?<![\w+])(?P<country>\+\d{1,3}[ .-]?)?(?P<number>\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}"
         rf"|(?(country)\d{{2,4}}(?:[ .-]?\d{{2,4}}){{2,4}}|(?:{_NATIONAL})))(?!\d)"
     ),
-    "name": rf"\b(?:(?:{'|'.join(TITLES.split())})\b\.?[ ]+(?P<titled>{_CAPITALIZED}(?:[ ]{_CAPITALIZED})?)|(?P<full>{_KNOWN}(?:-{_CAPITALIZED})?(?:[ ](?:{_KNOWN}|[A-Z]\.))?[ ]{_CAPITALIZED}))",
+    "address": (
+        rf"(?<![\w.,-])\d{{1,5}}[a-zA-Z]?[ ](?:{_CAPITALIZED}[ ]){{1,3}}(?:{'|'.join(STREETS_AFTER.split())})\b"
+        rf"|(?<![\w.,-])\d{{1,4}}(?:[ ](?:bis|ter))?,?[ ](?:{'|'.join(STREETS_BEFORE.split())})[ ](?:(?:{'|'.join(_PARTICLES.split())})[ '’])*{_CAPITALIZED}(?:[ ]{_CAPITALIZED})?"
+        rf"|\b(?:{'|'.join(STREETS_BEFORE.split())})[ ](?:(?:{'|'.join(_PARTICLES.split())})[ ])*{_CAPITALIZED}(?:[ ]{_CAPITALIZED})?,?[ ]\d{{1,4}}\b"
+        rf"|\b[A-ZÄÖÜ][a-zäöüß]+{_ENDING}\.?[ ]\d{{1,4}}[a-z]?\b"
+    ),
+    "name": rf"\b(?<!\bSt\. )(?<!\bSt )(?<!\bSaint )(?<!\bSankt )(?<!\bSan )(?:(?i:{'|'.join(NAME_CUES)})\s+(?P<cued>{_PERSON})|(?<![-'’])(?P<listed>{_PERSON})(?=[ ]?[,:(<]?[ ]?(?:[\w.+-]+@\w|\+\d))|(?:{'|'.join(TITLES.split())})\b\.?[ ]+(?P<titled>{_CAPITALIZED}(?:[ ]{_CAPITALIZED})?)|(?P<full>{_KNOWN}(?:-{_CAPITALIZED})?(?:[ ](?:{_KNOWN}|[A-Z]\.))?[ ]{_CAPITALIZED}))",
 }
 #: What is replaced of a match, where that is not all of it.
-_PARTS = {"secret": ("value",), "phone": ("number",), "name": ("titled", "full")}
+_PARTS = {"secret": ("value",), "phone": ("number",), "name": ("cued", "listed", "titled", "full"), "login": ("password",),
+          "key": ("cloud", "forge", "chat", "payment", "maps", "session")}
 _SMALL = 4096
+_STREET_WORDS = {*STREETS_AFTER.split(), *STREETS_BEFORE.split(), *_PARTICLES.split(), "bis", "ter"}
 
 
 class Surrogates:
@@ -171,10 +201,24 @@ class Surrogates:
                 new = self.pattern(new, "name", keep_last=True)
         return new.upper() if word.isupper() and len(word) > 1 else "".join(n.upper() if w.isupper() else n for w, n in zip(word, new)) + new[len(word) :]
 
+    def street_word(self, word: str) -> str:
+        """Another number or name of a street. What says that it is a street stays."""
+        if word in _STREET_WORDS or len(word) == 1 and not word.isdigit():
+            return word
+        stem = re.sub(f"{_ENDING}$", "", word) or word
+        new = self.pattern(stem, "street")
+        while new in _STREET_WORDS or new != "0" and new[0] == "0" and stem[0] != "0":
+            new = self.pattern(new, "street")
+        return new + word[len(stem) :]
+
     def replacement(self, kind: str, text: str) -> str:
         if kind == "ip":
             number = self._permuted("ip", int.from_bytes(bytes(map(int, text.split(".")))), 1 << 32)
             return ".".join(map(str, number.to_bytes(4)))
+        if kind == "ipv6":
+            return self.pattern(text, kind, alphabets=(HEX_DIGITS,))
+        if kind == "address":
+            return re.sub(rf"\d+|{_WORD}", lambda m: self.street_word(m[0]), text)
         if kind == "email":
             local, _, domain = text.rpartition("@")
             host, _, top = domain.rpartition(".")
@@ -198,8 +242,8 @@ def _finder() -> re.Pattern:
     return re.compile("|".join(parts))
 
 
-#: Any text with personal data has one of these: a digit, an at sign, an assignment of a secret, or a name's title or first part.
-_HINT = re.compile(rf"[@\d]|[=:]|\b(?:{'|'.join(TITLES.split())}|{_KNOWN})\b")
+#: Any text with personal data has one of these: a digit, an at sign, an assignment of a secret, a name's title or first part, or a phrase before one.
+_HINT = re.compile(rf"[@\d]|[=:]|\b(?:{'|'.join(TITLES.split())}|{_KNOWN})\b|\b(?i:{'|'.join(NAME_CUES)})")
 
 
 def find_personal_data(text: str) -> list[tuple[str, int, int]]:
@@ -212,7 +256,7 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
         part = next((f"{kind}_{p}" for p in _PARTS.get(kind, ()) if match[f"{kind}_{p}"]), kind)
         found.append((kind, *match.span(part)))
         if kind == "name":
-            surnames.add(match[part].split(" ")[-1])
+            surnames |= {match[part], match[part].split(" ")[-1]}
     if surnames:
         taken = [(a, b) for _, a, b in found]
         for match in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(surnames)))})\b", text):
