@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.llm.shared import KeyFilter, arrow_rows, free_name, stored
+from adtrail.llm.shared import KeyFilter, arrow_rows
 from adtrail.llm.words import Words, hashed_words, run_hashes
+from adtrail.operators.stored import free_name, stored
 
 # Of so many neighbouring runs of ``long_words`` words, one is hashed at least.
 NEIGHBOURS = 8

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.config import DEFAULT_RULES, Rules
-from adtrail.operators.hot_keys import rows_of_keys
-from adtrail.operators.running import latest_before, running_totals
+from adtrail.operators.hot_keys import join_one_per_key, rows_of_keys
+from adtrail.operators.running import running_totals
+from adtrail.operators.stored import split_by_keys, stored
 from adtrail.plans.revision import dated_paid_visits, distinct_purchases
 
 NO_MEDIUM = "(none)"
@@ -93,28 +94,45 @@ def channel_steps(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_
     A state is ``start``, ``visit`` (with its medium, which may be null), ``sale`` or ``lost``. A visitor's path
     ends in a sale with the earliest purchase at or after its first visit, and later visits are left out.
     """
-    points = dated_visits(sessions).distinct().groupBy("visitor_id", "visit_date", "medium").agg(F.count(F.lit(1)).alias("n"))
-    first = points.groupBy("visitor_id").agg(F.min("visit_date").alias("first_visit"))
-    sales = first_purchase_since(first, "first_visit", leads, rules)
-    used = (latest_before(points, sales, "visitor_id", "visit_date", "sale_at")
-            .where("touch is null or touch.sale_at = visit_date").select(*points.columns))
-    walked = with_previous(used, ["medium"], _by_time())
-    came = F.when(F.col("previous").isNull(), "start").otherwise("visit")
-    steps = walked.select(came.alias("state"), F.col("previous.medium").alias("medium"), F.lit("visit").alias("next_state"), F.col("medium").alias("next_medium"), F.lit(1).alias("steps"))
-    # Different visits of one medium at one instant are steps from the medium to itself.
-    repeats = used.where("n > 1").select(F.lit("visit").alias("state"), "medium", F.lit("visit").alias("next_state"), F.col("medium").alias("next_medium"), (F.col("n") - 1).alias("steps"))
-    last = F.max(F.struct("visit_date", F.col("medium").isNull().alias("unnamed"), "medium")).alias("last")
-    ends = used.groupBy("visitor_id").agg(last).join(sales, "visitor_id", "left").select(
-        F.lit("visit").alias("state"), F.col("last.medium").alias("medium"), F.when(F.col("sale_at").isNull(), "lost").otherwise("sale").alias("next_state"), F.lit(None).cast("string").alias("next_medium"), F.lit(1).alias("steps"))
-    keys = ["state", "medium", "next_state", "next_medium"]
-    return steps.unionByName(repeats).unionByName(ends).groupBy(*keys).agg(F.sum("steps").alias("steps"))
+    purchases = distinct_purchases(leads, rules)
+    buyers, others = split_by_keys(dated_visits(sessions), F.xxhash64("visitor_id"), purchases.select(F.xxhash64("visitor_id")))
+    first = buyers.groupBy("visitor_id").agg(F.min("visit_date").alias("first_visit"))
+    sales = first_purchase_since(first, "first_visit", leads, rules).withColumnRenamed("visitor_id", "buyer")
+    until_sale = (join_one_per_key(buyers, sales, "visitor_id", "buyer", how="left").drop("buyer")
+                  .where("sale_at is null or visit_date <= sale_at"))
+    used = others.unionByName(until_sale, allowMissingColumns=True).distinct().withColumn("day", F.to_date("visit_date"))
+    # Steps within a day are found in (visitor, day) partitions. Those between days need a day's first and last
+    # medium alone, so a busy visitor is not gathered in one task. Different visits of one medium at one instant
+    # are steps from the medium to itself.
+    in_day, days = Window.partitionBy("visitor_id", "day").orderBy(*_by_time()), Window.partitionBy("visitor_id").orderBy("day")
+    medium = F.struct("medium")
+    placed = stored(used.select(
+        "visitor_id", "day", "medium", F.col("sale_at").isNotNull().alias("sold"), F.lag(medium).over(in_day).alias("previous"),
+        F.first(medium).over(in_day).alias("first"), F.lead(F.lit(1)).over(in_day).isNull().alias("last")))
+
+    def step(state: Column | str, medium: str, next_state: Column | str, next_medium: Column) -> Column:
+        state, next_state = (F.lit(x) if isinstance(x, str) else x for x in (state, next_state))
+        return F.struct(state.alias("state"), F.col(medium).alias("medium"), next_state.alias("next_state"), next_medium.alias("next_medium"))
+
+    within = placed.where("previous is not null").select(step("visit", "previous.medium", "visit", F.col("medium")).alias("step"))
+    by_day = placed.where("last").select(
+        "medium", "sold", "first", F.lag(medium).over(days).alias("before"), F.lead(F.lit(1)).over(days).isNull().alias("final"))
+    came = step(F.when(F.col("before").isNull(), "start").otherwise("visit"), "before.medium", "visit", F.col("first.medium"))
+    went = step("visit", "medium", F.when(F.col("sold"), "sale").otherwise("lost"), F.lit(None).cast("string"))
+    between = by_day.select(F.explode(F.array_compact(F.array(came, F.when(F.col("final"), went)))).alias("step"))
+    return (within.unionByName(between).select("step.*").groupBy("state", "medium", "next_state", "next_medium")
+            .agg(F.count(F.lit(1)).alias("steps")))
 
 
 def first_purchase_since(visitors: DataFrame, since: str, leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """``visitor_id`` and ``sale_at``, the visitor's earliest purchase at or after ``since``; visitors without one are left out."""
+    """``visitor_id`` and ``sale_at``, the visitor's earliest purchase at or after ``since``; visitors without one are left out.
+
+    ``visitors`` has one row per visitor.
+    """
     purchases = distinct_purchases(leads, rules).select("visitor_id", "created_at").distinct()
-    return (latest_before(purchases, visitors.select("visitor_id", since), "visitor_id", "created_at", since)
-            .where("touch is not null").groupBy("visitor_id").agg(F.min("created_at").alias("sale_at")))
+    ones = visitors.select(F.col("visitor_id").alias("_visitor"), F.col(since).alias("_since"))
+    return (join_one_per_key(purchases, ones, "visitor_id", "_visitor", F.col("created_at") >= F.col("_since"))
+            .groupBy("visitor_id").agg(F.min("created_at").alias("sale_at")))
 
 
 def removal_effects(steps: list[tuple[str, str | None, str, str | None, int]]) -> list[tuple[str | None, float | None, float | None]]:

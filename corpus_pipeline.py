@@ -15,8 +15,8 @@ from adtrail.llm.decontamination import benchmark_overlap
 from adtrail.llm.language import UNDETERMINED, identify_language, learn_languages
 from adtrail.llm.near_duplicates import near_duplicates
 from adtrail.llm.packing import default_tokenizer, packed_sequences
-from adtrail.llm.shared import free_name, split_by_keys, stored
 from adtrail.llm.surrogates import replace_personal_data, surrogate_key
+from adtrail.operators.stored import free_name, split_by_keys, stored
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
