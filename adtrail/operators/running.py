@@ -2,7 +2,8 @@
 
 A window over the key alone would send all events of a busy key to one task. Here
 events are summed within (key, day) partitions, and the totals of the earlier
-days, one row per key and day, are added.
+days, one row per key and day, are added. Both parts read the events from a table written
+once, so steps that follow each other do not repeat all those before them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions.calendar import day_fraction
+from adtrail.operators.stored import stored
 
 # After so many half-lives a value adds less than a double can tell from nothing.
 HALF_LIVES_KEPT = 128
@@ -27,7 +29,7 @@ def running_totals(events: DataFrame, key: str, time_col: str, values: Iterable[
     """
     values = list(values)
     order = F.desc if backwards else F.asc
-    dated = events.withColumn("_day", F.to_date(time_col)).fillna(0, values)
+    dated = stored(events.withColumn("_day", F.to_date(time_col)).fillna(0, values))
     so_far = Window.partitionBy(key, "_day").orderBy(order(time_col))
     days_before = (Window.partitionBy(key).orderBy(order("_day"))
                    .rowsBetween(Window.unboundedPreceding, -1))
@@ -54,7 +56,7 @@ def fading_totals(events: DataFrame, key: str, time_col: str, values: Iterable[s
     def growth(days: Column) -> Column:
         return F.pow(F.lit(2.0), days * sign / half_life_days)
 
-    dated = (events.fillna(0, values).withColumn("_day", F.datediff(F.to_date(time_col), F.lit("1970-01-01")))
+    dated = (stored(events.fillna(0, values)).withColumn("_day", F.datediff(F.to_date(time_col), F.lit("1970-01-01")))
              .withColumn("_grown", growth(day_fraction(time_col))))
     so_far = Window.partitionBy(key, "_day").orderBy(order(time_col))
     per_day = dated.groupBy(key, "_day").agg(*[F.sum(F.col(v) * F.col("_grown")).alias(v) for v in values])
@@ -88,7 +90,7 @@ def latest_before(probes: DataFrame, touches: DataFrame, key: str, probe_time: s
     others = [c for c in touches.columns if c not in (key, touch_time)]
     marks = touches.select(key, F.col(touch_time).alias("_t"), F.struct(touch_time, *others).alias(touch_as))
     asked = probes.select(key, F.col(probe_time).alias("_t"), F.struct(*probes.columns).alias("_probe"))
-    rows = asked.unionByName(marks, allowMissingColumns=True).withColumn("_day", F.to_date("_t"))
+    rows = stored(asked.unionByName(marks, allowMissingColumns=True).withColumn("_day", F.to_date("_t")))
     so_far = Window.partitionBy(key, "_day").orderBy("_t")
     days_before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     per_day = rows.groupBy(key, "_day").agg(F.max(touch_as).alias("_last"))

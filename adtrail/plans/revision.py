@@ -15,6 +15,7 @@ from adtrail.config import DEFAULT_RULES, Rules
 from adtrail.functions.calendar import month_text, week_of_month
 from adtrail.operators.hot_keys import rows_of_keys
 from adtrail.operators.running import fading_totals, latest_before, running_totals
+from adtrail.operators.stored import rows_sharing_keys, stored
 from adtrail.operators.touch import UTM, matchable_leads, paid_visits
 from adtrail.plans.attribution import credited_purchases
 
@@ -71,8 +72,8 @@ def attribution_restatement_by_day(sessions: DataFrame, leads: DataFrame,
                 .withColumn("until", F.lead("visit_day").over(by_visitor)))
     bought = purchases.select("visitor_id", "created_at", "amount", F.to_date("created_at").alias("since"))
     # Only the latest day whose last visit precedes the purchase can hold it, so no pairs are formed.
-    kept = (latest_before(bought, credited.select("visitor_id", "last_visit", "visit_day", "until"),
-                          "visitor_id", "created_at", "last_visit", touch_as="day")
+    buyers_days = rows_sharing_keys(credited.select("visitor_id", "last_visit", "visit_day", "until"), bought, "visitor_id")
+    kept = (latest_before(bought, buyers_days, "visitor_id", "created_at", "last_visit", touch_as="day")
             .where(F.col("day").isNotNull() & (F.col("day.until").isNull() | (F.col("since") < F.col("day.until"))))
             .select("day.visit_day", "since", "day.until", "amount"))
     facts = (credited.select("visit_day", F.col("visit_day").alias("since"), "until",
@@ -112,14 +113,13 @@ def multi_touch_attribution(sessions: DataFrame, leads: DataFrame, rules: Rules
     them, totals over the earlier clicks give their shares, and totals over the later
     purchases give what each click receives.
     """
-    clicks = (dated_paid_visits(sessions, rules).distinct()
+    sold = distinct_purchases(leads, rules).select("visitor_id", "created_at", F.coalesce("amount", F.lit(0)).cast("double").alias("amount"))
+    clicks = (rows_sharing_keys(dated_paid_visits(sessions, rules), sold, "visitor_id").distinct()
               .select("visitor_id", F.col("visit_date").alias("at"), *UTM, F.lit(1.0).alias("clicks")))
-    purchases = latest_before(
-        distinct_purchases(leads, rules).select("visitor_id", "created_at", F.coalesce("amount", F.lit(0)).cast("double").alias("amount")),
-        clicks.select("visitor_id", "at"), "visitor_id", "created_at", "at").where("touch is not null")
-    bought = purchases.groupBy("visitor_id", F.col("touch.at").alias("at")).agg(
-        F.count(F.lit(1)).alias("touched"), F.sum("amount").alias("amount"))
-    clicks = rows_of_keys(clicks, bought, "visitor_id").withColumn("weights", F.col("clicks"))
+    purchases = latest_before(sold, clicks.select("visitor_id", "at"), "visitor_id", "created_at", "at").where("touch is not null")
+    bought = stored(purchases.groupBy("visitor_id", F.col("touch.at").alias("at")).agg(
+        F.count(F.lit(1)).alias("touched"), F.sum("amount").alias("amount")))
+    clicks = stored(rows_of_keys(clicks, bought, "visitor_id").withColumn("weights", F.col("clicks")))
     events = bought.unionByName(clicks.drop(*UTM), allowMissingColumns=True)
     evenly = running_totals(events, "visitor_id", "at", ["clicks"]).where("touched > 0").select(
         "visitor_id", "at", "touched", (F.col("touched") / F.col("clicks")).alias("even"),

@@ -1,14 +1,18 @@
 """Reports of several steps read the visits once, not once for every step that follows."""
 
+import datetime as dt
+
 import pytest
 
-from adtrail.plans import journeys
+from adtrail.operators.running import running_totals
+from adtrail.plans import journeys, revision
 from adtrail.sources.tables import load_tables
 
 from .conftest import data_dir
 
 REPORTS = {
     "channel_steps": lambda t: journeys.channel_steps(t.sessions, t.leads),
+    "multi_touch_attribution": lambda t: revision.multi_touch_attribution(t.sessions, t.leads),
 }
 
 
@@ -20,3 +24,14 @@ def scans(df, table):
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_step_reads_the_visits_again(spark, name):
     assert scans(REPORTS[name](load_tables(spark, data_dir("sf0.001"))), "sessions.parquet") <= 1
+
+
+def test_totals_of_totals_read_their_events_once(spark, tmp_path):
+    path = str(tmp_path / "events.parquet")
+    at = dt.datetime(2023, 6, 1)
+    spark.createDataFrame([("a", at + dt.timedelta(hours=h), 1) for h in (0, 1, 30)], "k string, at timestamp_ntz, n long").write.parquet(path)
+    totals = spark.read.parquet(path)
+    for _ in range(3):
+        totals = running_totals(totals, "k", "at", ["n"])
+    assert scans(totals, "") <= 2  # one for the totals within days, one for those of earlier days
+    assert sorted(r.n for r in totals.collect()) == [1, 4, 10]
