@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from adtrail.config import DEFAULT_RULES, Rules
 from adtrail.operators.hot_keys import join_one_per_key, rows_of_keys
 from adtrail.operators.running import running_totals
-from adtrail.operators.stored import split_by_keys, stored
+from adtrail.operators.stored import rows_sharing_keys, split_by_keys, stored
 from adtrail.plans.revision import dated_paid_visits, distinct_purchases
 
 NO_MEDIUM = "(none)"
@@ -40,7 +40,7 @@ def with_previous(points: DataFrame, columns: list[str], order: list[Column]) ->
     row = F.struct(*columns)
     dated = points.withColumn("_day", F.to_date("visit_date"))
     in_day = Window.partitionBy("visitor_id", "_day").orderBy(*order)
-    placed = dated.withColumns({"_before": F.lag(row).over(in_day), "_next": F.lead(F.lit(1)).over(in_day)})
+    placed = stored(dated.withColumns({"_before": F.lag(row).over(in_day), "_next": F.lead(F.lit(1)).over(in_day)}))
     last = placed.where("_next is null").select("visitor_id", "_day", row.alias("_last"))
     days = Window.partitionBy("visitor_id").orderBy("_day")
     earlier = last.select("visitor_id", "_day", F.lag("_last").over(days).alias("_earlier"))
@@ -62,7 +62,7 @@ def conversion_paths(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAU
     purchases = distinct_purchases(leads, rules).select("visitor_id", "created_at", "amount")
     bought = purchases.groupBy("visitor_id", F.col("created_at").alias("at")).agg(
         F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("revenue"))
-    visits = dated_visits(sessions).select("visitor_id", "visit_date", "medium").distinct()
+    visits = rows_sharing_keys(dated_visits(sessions), bought, "visitor_id").select("visitor_id", "visit_date", "medium").distinct()
     visits = rows_of_keys(visits, bought, "visitor_id").withColumn("label", F.coalesce("medium", F.lit(NO_MEDIUM)))
     changes = (with_previous(visits, ["label"], _by_time())
                .where(F.col("previous").isNull() | (F.col("previous.label") != F.col("label"))))

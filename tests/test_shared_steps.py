@@ -13,6 +13,7 @@ from .conftest import data_dir
 REPORTS = {
     "channel_steps": lambda t: journeys.channel_steps(t.sessions, t.leads),
     "multi_touch_attribution": lambda t: revision.multi_touch_attribution(t.sessions, t.leads),
+    "conversion_paths": lambda t: journeys.conversion_paths(t.sessions, t.leads),
 }
 
 
