@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from adtrail.config import DEFAULT_RULES, Rules
 from adtrail.operators.running import latest_before
+from adtrail.operators.stored import rows_sharing_keys, stored
 from adtrail.operators.touch import UTM, one_visit_per_instant
 from adtrail.plans.revision import dated_paid_visits, distinct_purchases
 
 
 def credited_to_latest_click(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each purchase with the visitor's latest paid visit at or before it: ``created_at, visit_date`` and UTM labels."""
-    clicks = one_visit_per_instant(dated_paid_visits(sessions, rules))
     purchases = distinct_purchases(leads, rules).select("visitor_id", "created_at")
+    clicks = one_visit_per_instant(rows_sharing_keys(dated_paid_visits(sessions, rules), purchases, "visitor_id"))
     return (latest_before(purchases, clicks, "visitor_id", "created_at", "visit_date").where("touch is not null")
             .select("created_at", "touch.*"))
 
@@ -51,10 +52,11 @@ def campaign_purchase_forecast(sessions: DataFrame, leads: DataFrame, cutoff: da
     day = F.to_date("visit_date").alias("click_day")
     keys = ["click_day", *UTM]
     clicks = dated_paid_visits(sessions, rules).where(F.col("visit_date") < at).groupBy("visitor_id", "visit_date", *UTM).count()
-    clicks = clicks.groupBy(day, *UTM).agg(F.count(F.lit(1)).alias("clicks"))
-    bought = (credited_to_latest_click(sessions, leads, rules).where(F.col("visit_date") < at)
-              .groupBy(day, *UTM, F.datediff("created_at", "visit_date").alias("waited"), (F.col("created_at") < at).alias("known"))
-              .agg(F.count(F.lit(1)).alias("purchases")))
+    clicks = stored(clicks.groupBy(day, *UTM).agg(F.count(F.lit(1)).alias("clicks")))
+    bought = stored(
+        credited_to_latest_click(sessions, leads, rules).where(F.col("visit_date") < at)
+        .groupBy(day, *UTM, F.datediff("created_at", "visit_date").alias("waited"), (F.col("created_at") < at).alias("known"))
+        .agg(F.count(F.lit(1)).alias("purchases")))
     age = F.datediff(F.to_date(at), "click_day").alias("age")
     per_age = {r.age: r.n for r in clicks.groupBy(age).agg(F.sum("clicks").alias("n")).collect()}
     waited = {(r.age, r.waited): r.n for r in bought.where("known").groupBy(age, "waited").agg(F.sum("purchases").alias("n")).collect()}
