@@ -9,6 +9,7 @@ from adtrail.config import DEFAULT_RULES, Rules
 from adtrail.functions.calendar import instant_micros
 from adtrail.functions.measures import exact_ratio
 from adtrail.operators.hot_keys import rows_of_keys
+from adtrail.operators.stored import rows_sharing_keys, stored
 from adtrail.operators.touch import UTM, paid_visits
 from adtrail.plans.journeys import dated_visits
 
@@ -32,7 +33,10 @@ def automated_visitors(visits: DataFrame, most_visits: int = 100, span_hours: in
 
 def automated_clicks(sessions: DataFrame, most_visits: int = 100, span_hours: int = 24, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The paid visits of automated visitors, repeats once."""
-    visits = dated_visits(sessions).distinct()
+    visits = dated_visits(sessions)
+    # Repeats only add to a visitor's count, so all others are left out before repeats are looked for.
+    busy = visits.groupBy("visitor_id").count().where(F.col("count") > most_visits)
+    visits = stored(rows_sharing_keys(visits, busy, "visitor_id").distinct())
     return rows_of_keys(paid_visits(visits, rules.paid_mediums), automated_visitors(visits, most_visits, span_hours), "visitor_id")
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from adtrail.operators.running import running_totals
-from adtrail.plans import forecast, journeys, revision
+from adtrail.plans import forecast, journeys, refunds, revision
 from adtrail.sources.tables import load_tables
 
 from .conftest import data_dir
@@ -15,6 +15,7 @@ REPORTS = {
     "multi_touch_attribution": lambda t: revision.multi_touch_attribution(t.sessions, t.leads),
     "conversion_paths": lambda t: journeys.conversion_paths(t.sessions, t.leads),
     "campaign_purchase_forecast": lambda t: forecast.campaign_purchase_forecast(t.sessions, t.leads, dt.datetime(2023, 7, 1)),
+    "automated_clicks": lambda t: refunds.automated_clicks(t.sessions),
 }
 
 
