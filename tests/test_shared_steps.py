@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from adtrail.operators.later_leads import later_lead_totals
 from adtrail.operators.running import running_totals
 from adtrail.plans import forecast, journeys, refunds, revision
 from adtrail.sources.tables import load_tables
@@ -38,3 +39,10 @@ def test_totals_of_totals_read_their_events_once(spark, tmp_path):
         totals = running_totals(totals, "k", "at", ["n"])
     assert scans(totals, "") <= 2  # one for the totals within days, one for those of earlier days
     assert sorted(r.n for r in totals.collect()) == [1, 4, 10]
+
+
+def test_visits_without_leads_take_no_part_in_windows(spark):
+    t = load_tables(spark, data_dir("sf0.001"))
+    plan = later_lead_totals(t.sessions, t.leads.withColumn("n", t.leads.status_id), ["n"])._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union"
+    assert ["Window" in plan.children().apply(i).toString() for i in (0, 1)] == [True, False]
