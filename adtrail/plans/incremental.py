@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from adtrail.config import DEFAULT_RULES, Rules
 from adtrail.operators.spend import SPEND_KEY
+from adtrail.operators.stored import split_by_keys
 from adtrail.operators.touch import UTM, matchable_leads, paid_visits
 from adtrail.plans.attribution import MART_COLUMNS
 from adtrail.plans.campaigns import campaign_performance_cost_once
@@ -55,6 +56,13 @@ VISITORS_SCHEMA = T.StructType([
     T.StructField("visit", VISIT_STRUCT),
     T.StructField("lead", LEAD_STRUCT),
 ])
+# What a batch writes besides: whether it changed the visitor, and then the state before.
+BEFORE_STRUCT = T.StructType([T.StructField("visit", VISIT_STRUCT), T.StructField("lead", LEAD_STRUCT)])
+UPDATED_SCHEMA = T.StructType([
+    *VISITORS_SCHEMA.fields,
+    T.StructField("changed", T.BooleanType()),
+    T.StructField("before", BEFORE_STRUCT),
+])
 MART_SCHEMA = T.StructType([
     T.StructField("visitor_id", T.StringType()),
     *VISIT_STRUCT.fields[1:],
@@ -114,6 +122,19 @@ def merge_visitors(rows: DataFrame) -> DataFrame:
                                           F.max("lead").alias("lead"))
 
 
+def update_visitors(old: DataFrame, partials: DataFrame) -> DataFrame:
+    """The visitors of both with their merged state, and what the batch changed (``UPDATED_SCHEMA``).
+
+    Both states meet in one shuffle, so that no later step looks for the batch's visitors again.
+    """
+    stored = old.select("visitor_id", F.struct("visit", "lead").alias("before"))
+    both = (stored.unionByName(partials.select("visitor_id", "visit", "lead"), allowMissingColumns=True)
+            .groupBy("visitor_id").agg(F.max("visit").alias("_visit"), F.max("lead").alias("_lead"), F.max("before").alias("before")))
+    merged = both.withColumns({"visit": F.greatest("_visit", "before.visit"), "lead": F.greatest("_lead", "before.lead")})
+    changed = ~(F.col("visit").eqNullSafe(F.col("before.visit")) & F.col("lead").eqNullSafe(F.col("before.lead")))
+    return merged.select("visitor_id", "visit", "lead", changed.alias("changed"), F.when(changed, F.col("before")).alias("before"))
+
+
 def mart_from_visitors(visitors: DataFrame) -> DataFrame:
     """Attribution rows: visitors with a paid visit, the lead shown if at or after it."""
     qualifies = F.col("lead.created_at") >= F.col("visit.visit_date")
@@ -180,23 +201,19 @@ class AttributionStore:
                 visitor_partials(sessions, leads, self.rules).withColumn(PART, self._bucket()),
                 f"{self.root}/staging/partials"))
             touched = [r[0] for r in partials.select(PART).distinct().collect()]
-            old = store.read("visitors", VISITORS_SCHEMA, touched).withColumn(
-                PART, self._bucket())
-            merged = merge_visitors(old.drop(PART).unionByName(partials.drop(PART)))
+            old = store.read("visitors", VISITORS_SCHEMA, touched)
+            merged = update_visitors(old, partials)
             staged.append(store.stage("visitors", merged.withColumn(PART, self._bucket()),
                                       touched))
-            new = spark.read.schema(VISITORS_SCHEMA).parquet(staged[-1].path).drop(PART)
-
-            ids = partials.select(F.col("visitor_id").alias("_id"))
-            def only_changed(df: DataFrame) -> DataFrame:
-                return df.join(ids, df["visitor_id"].eqNullSafe(ids["_id"]), "left_semi")
-            old_rows = mart_from_visitors(only_changed(old.drop(PART)))
-            new_rows = mart_from_visitors(only_changed(new))
+            new = spark.read.schema(UPDATED_SCHEMA).parquet(staged[-1].path).where("changed")
+            moved = new.where("before.visit is not null").select(F.col("visitor_id").alias("_id"))
+            old_rows = mart_from_visitors(new.select("visitor_id", "before.visit", "before.lead"))
+            new_rows = mart_from_visitors(new)
             changed_days |= {r[0] for r in old_rows.select(_day_part(F.col("visit_date")))
                              .unionByName(new_rows.select(_day_part(F.col("visit_date"))))
                              .distinct().collect()}
         else:
-            ids, new_rows = None, None
+            moved, new_rows = None, None
 
         if spend_rows:
             batch_spend = (spend_rows[0] if len(spend_rows) == 1
@@ -216,9 +233,9 @@ class AttributionStore:
         days = sorted(changed_days)
         if has_visitors:
             current_mart = store.read("mart", MART_SCHEMA, days)
-            kept_mart = current_mart.join(ids, current_mart["visitor_id"].eqNullSafe(ids["_id"]),
-                                          "left_anti")
-            day_mart = kept_mart.unionByName(new_rows)
+            doubtful, kept_mart = split_by_keys(current_mart, F.xxhash64("visitor_id"), moved.select(F.xxhash64("_id")))
+            stayed = doubtful.join(moved, doubtful["visitor_id"].eqNullSafe(moved["_id"]), "left_anti")
+            day_mart = kept_mart.unionByName(stayed).unionByName(new_rows)
             staged.append(store.stage("mart", day_mart.withColumn(
                 PART, _day_part(F.col("visit_date"))), days))
             day_mart = spark.read.schema(MART_SCHEMA).parquet(staged[-1].path).drop(PART)

@@ -100,3 +100,12 @@ def test_snapshot_commits_keep_the_same_view(spark):
         t.leads.where(F.col("visitor_id").isin("a", "c", "d", "e")))
     assert_same_rows(rows(fresh.mart().select(*want.columns)), rows(want))
     assert fresh.store.committed_batches() == {"b0", "b1", "b2", "b3"}
+
+
+def test_repeats_rewrite_no_day_of_the_mart(spark):
+    t = small_tables(spark)
+    store = AttributionStore(spark, tempfile.mkdtemp(prefix="adtrail-inc-"), buckets=4)
+    store.apply("all", *t)
+    store.apply("again", t.sessions, t.leads)
+    assert store.store.commits()[-1]["tables"]["mart"]["replaces"] == []
+    assert_same_rows(rows(store.mart()), rows(expected(t)[0]))
