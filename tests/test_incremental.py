@@ -109,3 +109,12 @@ def test_repeats_rewrite_no_day_of_the_mart(spark):
     store.apply("again", t.sessions, t.leads)
     assert store.store.commits()[-1]["tables"]["mart"]["replaces"] == []
     assert_same_rows(rows(store.mart()), rows(expected(t)[0]))
+
+
+def test_repeats_rewrite_no_day_of_the_report(spark):
+    t = small_tables(spark)
+    store = AttributionStore(spark, tempfile.mkdtemp(prefix="adtrail-inc-"), buckets=4)
+    store.apply("all", *t)
+    store.apply("again", t.sessions, t.leads)
+    assert store.store.commits()[-1]["tables"]["report"]["replaces"] == []
+    assert_same_rows(rows(store.report()), rows(expected(t)[1]))
