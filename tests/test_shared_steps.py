@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from adtrail import jobs
 from adtrail.operators.later_leads import later_lead_totals
 from adtrail.operators.running import running_totals
 from adtrail.plans import forecast, journeys, refunds, revision
@@ -46,3 +47,10 @@ def test_visits_without_leads_take_no_part_in_windows(spark):
     plan = later_lead_totals(t.sessions, t.leads.withColumn("n", t.leads.status_id), ["n"])._jdf.queryExecution().optimizedPlan()
     assert plan.nodeName() == "Union"
     assert ["Window" in plan.children().apply(i).toString() for i in (0, 1)] == [True, False]
+
+
+@pytest.mark.parametrize("name", ["lead_close_p90", "first_touch_won_pairs"])
+def test_touches_are_sought_for_visitors_with_leads_only(spark, name):
+    plan = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    visits = plan[plan.index("Aggregate [visitor_id"):]
+    assert "key_mask" in visits
