@@ -1,16 +1,20 @@
 """Hashed maximum-entropy language model with words in classes.
 
-The probability of a token is that of its class in its context, times the token's
-own within its class. Classes are endings of words. The class is predicted by a
-softmax over hashed features of the tokens before: single words, pairs, and words and
-endings further back (skips). The softmax is trained by gradient steps in all
-partitions of the corpus at once, whose weights are then averaged by how often each
-was updated. Within a class, a softmax with a constant feature alone has a
-closed solution, the token's smoothed share, so it needs the corpus's counts only.
+The probability of a token is that of its class in its context, times that of its
+group within the class in the same context, times the token's own within its group.
+Classes are endings of words, and each is divided into groups by the words' hashes. Class and
+group are each predicted by a softmax over hashed features of the tokens before: single words,
+pairs, and for the class also endings further back (skips). The weight tables grow
+with the corpus. Both are trained by gradient steps in all partitions of the corpus at
+once, whose weights are then averaged by how often each was updated. Within a group, a
+softmax with a constant feature alone has a closed solution, the token's smoothed
+share, so it needs the corpus's counts only.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,36 +23,44 @@ from pyspark.sql import functions as F
 from adtrail.llm.shared import arrow_rows, list_array, stored
 from adtrail.llm.words import Words, hashed_words, mix
 
-CLASSES = 24
-FEATURE_ROWS = 1 << 14
+CLASSES = 24  # and as many groups in each
 SKIPS = 4
 SMOOTHING = 0.1
 FREQUENT_TOKENS = 1 << 20
+# Weight rows for hashed features, within what every task can hold.
+LEAST_ROWS, MOST_ROWS = 1 << 14, 1 << 18
+# So many partial models at most, each over more of the texts then, so that their sum stays small beside the corpus.
+LEARNERS = 256
 END = np.uint64(0x5DEECE66D1234567)
+_WEIGHTS = np.dtype([("mean", np.float16, CLASSES), ("updates", np.float32)])
 _LETTER = np.zeros(256, bool)
 for _first, _last in ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)):
     _LETTER[_first : _last + 1] = True
 
 
 def tokens_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, class and first position per row of all tokens: the words of each text and one end. The end is a class of its own."""
+    """Hash, group and first position per row of all tokens: the words of each text and one end.
+
+    Groups are numbered through all classes, ``CLASSES`` in each. The end is a class of its own.
+    """
     n = len(words.data)
     if len(words.hashes):
         last = np.maximum.accumulate(np.where(_LETTER[words.data], np.arange(n), -1))[words.ends - 1]
         last = np.where(last < words.starts, words.ends - 1, last)  # a word of punctuation
         folded = np.where((words.data >= 0x41) & (words.data <= 0x5A), words.data | 0x20, words.data).astype(np.uint64)
         before = np.where(last > words.starts, folded[last - 1], 0)
-        classes = (1 + mix(folded[last] << np.uint64(8) | before) % np.uint64(CLASSES - 1)).astype(np.int64)
+        classes = 1 + mix(folded[last] << np.uint64(8) | before) % np.uint64(CLASSES - 1)
+        groups = (classes * np.uint64(CLASSES) + words.hashes % np.uint64(CLASSES)).astype(np.int64)
     else:
-        classes = np.zeros(0, np.int64)
+        groups = np.zeros(0, np.int64)
     ends = words.first[1:]
-    return np.insert(words.hashes, ends, END), np.insert(classes, ends, 0), words.first + np.arange(len(words.first))
+    return np.insert(words.hashes, ends, END), np.insert(groups, ends, 0), words.first + np.arange(len(words.first))
 
 
-def contexts(hashes: np.ndarray, classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What is before every token: weight rows of the hashed features, and the classes of the last ``SKIPS`` tokens.
+def contexts(hashes: np.ndarray, classes: np.ndarray, first: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What is before every token: weight rows of the hashed features for its class, those for its group, and the classes of the last ``SKIPS`` tokens.
 
-    What lies before the text counts as its end.
+    ``rows`` is a power of two. What lies before the text counts as its end.
     """
     place = np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first))
 
@@ -58,107 +70,160 @@ def contexts(hashes: np.ndarray, classes: np.ndarray, first: np.ndarray) -> tupl
         moved[place < k] = outside
         return moved
 
-    one, two = back(hashes, 1, END), back(hashes, 2, END)
-    hashed = [mix(f) % np.uint64(FEATURE_ROWS) for f in (one, two + np.uint64(1), mix(one) + two)]
-    small = classes.astype(np.uint8)
-    return np.stack(hashed).astype(np.uint16), np.stack([back(small, k, 0) for k in range(1, SKIPS + 1)])
+    def hashed(*features):
+        return np.stack([mix(f) & np.uint64(rows - 1) for f in features]).astype(np.uint16 if rows <= 1 << 16 else np.uint32)
 
+    one, two = back(hashes, 1, END), back(hashes, 2, END)
+    pair, small = mix(one) + two, classes.astype(np.uint8)
+    own = mix(classes + 1)
+    return hashed(one, two + np.uint64(1), pair), hashed(one + own, pair + own), np.stack([back(small, k, 0) for k in range(1, SKIPS + 1)])
 
-class ClassModel:
-    """Softmax over classes: one weight row per hashed feature, and one per skip and class."""
 
-    def __init__(self) -> None:
-        self.weights = np.zeros((FEATURE_ROWS + SKIPS * CLASSES, CLASSES), np.float32)
-        self.squares = np.full(len(self.weights), 1e-3, np.float32)
-        self.updates = np.zeros(len(self.weights), np.float32)
+class Softmax:
+    """Chances of ``CLASSES`` outcomes: one weight row per hashed feature, and first ``marks`` rows for features given as a matrix."""
 
-    def _recent(self, recent: np.ndarray) -> np.ndarray:
-        marks = np.zeros((recent.shape[1], SKIPS * CLASSES), np.float32)
-        for k, classes in enumerate(recent):
-            marks[np.arange(len(classes)), classes + np.int64(k * CLASSES)] = 1
-        return marks
+    def __init__(self, rows: int, marks: int = 0) -> None:
+        self.marks = marks
+        self.weights = np.zeros((marks + rows, CLASSES), np.float32)
+        self.squares = np.full(marks + rows, 1e-3, np.float32)
+        self.updates = np.zeros(marks + rows, np.float32)
 
-    def _odds(self, hashed: np.ndarray, marks: np.ndarray) -> np.ndarray:
-        logits = marks @ self.weights[FEATURE_ROWS:]
+    def odds(self, hashed: np.ndarray, logits: np.ndarray) -> np.ndarray:
+        """The chances, from ``logits`` without the hashed features."""
+        table = self.weights[self.marks :]
         for rows in hashed:
-            logits += self.weights.take(rows, axis=0)
-        logits -= logits.max(axis=1, keepdims=True)
-        np.exp(logits, out=logits)
-        logits /= logits.sum(axis=1, keepdims=True)
+            logits += table.take(rows, axis=0)
+        np.exp(np.clip(logits, -80, 80, out=logits), out=logits)
+        logits /= (logits @ np.ones(CLASSES, np.float32))[:, None]
         return logits
 
-    def log10(self, hashed: np.ndarray, recent: np.ndarray, classes: np.ndarray, batch: int = 4096) -> np.ndarray:
-        """Logarithm of the probability of every token's class."""
-        out = np.zeros(len(classes))
-        for at in range(0, len(classes), batch):
-            own = classes[at : at + batch]
-            odds = self._odds(hashed[:, at : at + batch], self._recent(recent[:, at : at + batch]))
-            out[at : at + batch] = np.log10(np.maximum(odds[np.arange(len(own)), own], 1e-30))
-        return out
-
-    def learn(self, hashed: np.ndarray, recent: np.ndarray, classes: np.ndarray, rate: float = 0.1, batch: int = 4096) -> None:
-        """One pass over the tokens in gradient steps that shrink with a row's past gradients."""
-        for at in range(0, len(classes), batch):
-            rows, own = hashed[:, at : at + batch], classes[at : at + batch]
-            marks = self._recent(recent[:, at : at + batch])
-            error = self._odds(rows, marks)
-            error[np.arange(len(own)), own] -= 1
-            self._step(slice(FEATURE_ROWS, None), marks.T @ error, marks.sum(axis=0), rate)
-            for feature in rows:
-                order = np.argsort(feature, kind="stable")
-                ordered = feature[order]
-                starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-                self._step(ordered[starts], np.add.reduceat(error.take(order, axis=0), starts, axis=0), np.diff(np.append(starts, len(own))), rate)
-
-    def _step(self, rows, gradient: np.ndarray, times: np.ndarray, rate: float) -> None:
+    def learn(self, hashed: np.ndarray, error: np.ndarray, rate: float) -> None:
+        for feature in hashed:
+            order = np.argsort(feature, kind="stable")
+            ordered = feature[order]
+            starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+            times = np.diff(np.append(starts, len(error)))
+            gradient = error.take(order[starts], axis=0)
+            # Most features occur once in a batch; only those of the others are added up.
+            several = times > 1
+            if several.any():
+                repeated = order[np.repeat(several, times)]
+                gradient[several] = np.add.reduceat(error.take(repeated, axis=0), np.cumsum(times[several]) - times[several], axis=0)
+            self.step(ordered[starts] + np.int64(self.marks), gradient, times, rate)
+
+    def step(self, rows, gradient: np.ndarray, times: np.ndarray, rate: float) -> None:
+        """A step that shrinks with a row's past gradients."""
         self.updates[rows] += times
         self.squares[rows] += np.einsum("ij,ij->i", gradient, gradient)
-        self.weights[rows] -= (rate / np.sqrt(self.squares[rows]))[:, None] * gradient
+        gradient *= (rate / np.sqrt(self.squares[rows]))[:, None]
+        self.weights[rows] -= gradient
+
+
+class ContextModel:
+    """Chances of a token's class in its context, and of its group within the class.
+
+    ``sizes`` are the groups' shares of the corpus, a row for each class, from which the second softmax starts.
+    """
+
+    def __init__(self, rows: int, sizes: np.ndarray) -> None:
+        self.rows, self.start = rows, np.log(sizes).astype(np.float32)
+        self.of_class, self.of_group = Softmax(rows, SKIPS * CLASSES), Softmax(rows)
+
+    def _batches(self, hashes: np.ndarray, groups: np.ndarray, first: np.ndarray, size: int = 4096):
+        """For some tokens at a time: where they are, features and chances of their classes, and of their groups."""
+        classes, inner = np.divmod(groups, CLASSES)
+        for_class, for_group, recent = contexts(hashes, classes, first, self.rows)
+        for at in range(0, len(groups), size):
+            here = slice(at, at + size)
+            own = classes[here], inner[here]
+            marks = np.zeros((len(own[0]), SKIPS * CLASSES), np.float32)
+            for k, before in enumerate(recent[:, here]):
+                marks[np.arange(len(before)), before + np.int64(k * CLASSES)] = 1
+            odds = self.of_class.odds(for_class[:, here], marks @ self.of_class.weights[: self.of_class.marks])
+            yield here, own, marks, for_class[:, here], odds, for_group[:, here], self.of_group.odds(for_group[:, here], self.start.take(own[0], axis=0))
+
+    def log10(self, hashes: np.ndarray, groups: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Logarithm of the probability of every token's group."""
+        out = np.zeros(len(groups))
+        for here, own, _, _, of_class, _, of_group in self._batches(hashes, groups, first):
+            each = np.arange(len(own[0]))
+            out[here] = np.log10(np.maximum(of_class[each, own[0]], 1e-30)) + np.log10(np.maximum(of_group[each, own[1]], 1e-30))
+        return out
+
+    def learn(self, hashes: np.ndarray, groups: np.ndarray, first: np.ndarray, rate: float = 0.1) -> None:
+        """One pass over the tokens in gradient steps."""
+        for _, own, marks, for_class, of_class, for_group, of_group in self._batches(hashes, groups, first):
+            each = np.arange(len(own[0]))
+            of_class[each, own[0]] -= 1
+            of_group[each, own[1]] -= 1
+            self.of_class.step(slice(0, self.of_class.marks), marks.T @ of_class, marks.sum(axis=0), rate)
+            self.of_class.learn(for_class, of_class, rate)
+            self.of_group.learn(for_group, of_group, rate)
+
+    def packed(self) -> np.ndarray:
+        """All weights, with how often each row was updated."""
+        out = np.zeros(len(self.of_class.weights) + len(self.of_group.weights), _WEIGHTS)
+        out["mean"] = np.concatenate([self.of_class.weights, self.of_group.weights])
+        out["updates"] = np.concatenate([self.of_class.updates, self.of_group.updates])
+        return out
+
+    def unpack(self, weights: np.ndarray) -> None:
+        self.of_class.weights, self.of_group.weights = np.split(weights["mean"].astype(np.float32), [len(self.of_class.weights)])
+        self.of_class.updates, self.of_group.updates = np.split(weights["updates"], [len(self.of_class.updates)])
 
 
 def token_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """``token`` (hash), its ``class`` and its count ``n`` over all texts, an end for each text included."""
+    """``token`` (hash), its ``group`` and its count ``n`` over all texts, an end for each text included."""
 
     def make(batch):
         for words in hashed_words(batch[0]):
-            hashes, classes, _ = tokens_of(words)
+            hashes, groups, _ = tokens_of(words)
             hashes, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-            yield {"token": hashes.view(np.int64), "class": classes[first], "n": counts}
+            yield {"token": hashes.view(np.int64), "group": groups[first], "n": counts}
+
+    columns = {"token": pa.int64(), "group": pa.int32(), "n": pa.int64()}
+    rows = texts.select(text_col).mapInArrow(lambda batches: arrow_rows(batches, columns, make), "token long, group int, n long")
+    return rows.groupBy("token").agg(F.min("group").alias("group"), F.sum("n").alias("n"))
+
 
-    columns = {"token": pa.int64(), "class": pa.int32(), "n": pa.int64()}
-    rows = texts.select(text_col).mapInArrow(lambda batches: arrow_rows(batches, columns, make), "token long, class int, n long")
-    return rows.groupBy("token").agg(F.min("class").alias("class"), F.sum("n").alias("n"))
+def weight_rows(tokens: int) -> int:
+    """Rows for the hashed features of a corpus with so many tokens: a power of two that grows with their root, as a vocabulary does."""
+    return min(MOST_ROWS, max(LEAST_ROWS, 1 << (4 * math.isqrt(tokens)).bit_length()))
 
 
-def train_classes(texts: DataFrame, text_col: str = "text", part_rows: int = 256) -> ClassModel:
+def train_contexts(texts: DataFrame, rows: int, sizes: np.ndarray, text_col: str = "text", part_rows: int = 256) -> ContextModel:
     """Gradient steps over every text, in all partitions at once; then each weight row's average by its updates.
 
-    The sums are formed by Spark, in two steps so that no task gets the weights of all partitions.
+    The averages are formed by Spark, in two steps so that no task gets the weights of all partitions.
     """
 
     def learn(batches):
-        model, seen = ClassModel(), 0
+        model, seen = ContextModel(rows, sizes), 0
         for batch in batches:
             for words in hashed_words(batch[0]):
-                hashes, classes, first = tokens_of(words)
-                model.learn(*contexts(hashes, classes, first), classes)
+                model.learn(*tokens_of(words))
                 seen = (seen + int(words.hashes[:1].sum())) % 1024
-        sums = np.hstack([model.weights * model.updates[:, None], model.updates[:, None]])
-        parts = [x.tobytes() for x in np.array_split(sums, -(-len(sums) // part_rows))]
-        if model.updates.any():
-            yield pa.RecordBatch.from_pydict({"part": pa.array(range(len(parts)), pa.int32()), "share": pa.array([seen % 32] * len(parts), pa.int32()), "sums": parts})
-
-    def add(rows: pa.Table) -> pa.Table:
-        total = np.sum([np.frombuffer(x.as_buffer(), np.float32) for x in rows["sums"]], axis=0, dtype=np.float64)
-        return pa.table({"part": rows["part"][:1], "share": pa.array([0], pa.int32()), "sums": [total.astype(np.float32).tobytes()]})
-
-    schema = "part int, share int, sums binary"
-    parts = texts.select(text_col).mapInArrow(learn, schema).groupBy("part", "share").applyInArrow(add, schema).groupBy("part").applyInArrow(add, schema)
-    model = ClassModel()
-    rows = parts.toArrow().sort_by("part")["sums"]
-    if len(rows):
-        sums = np.concatenate([np.frombuffer(x.as_buffer(), np.float32) for x in rows]).reshape(len(model.weights), -1)
-        model.weights = sums[:, :-1] / np.maximum(1, sums[:, -1:])
+        if model.of_class.updates.any():
+            weights = model.packed()
+            parts = [weights[at : at + part_rows].tobytes() for at in range(0, len(weights), part_rows)]
+            yield pa.RecordBatch.from_pydict({"part": pa.array(range(len(parts)), pa.int32()), "share": pa.array([seen % 32] * len(parts), pa.int32()), "weights": parts})
+
+    def average(found: pa.Table) -> pa.Table:
+        total, updates = 0.0, 0.0
+        for x in found["weights"]:
+            weights = np.frombuffer(x.as_buffer(), _WEIGHTS)
+            total = total + weights["mean"].astype(np.float64) * weights["updates"][:, None]
+            updates = updates + weights["updates"].astype(np.float64)
+        out = np.zeros(len(updates), _WEIGHTS)
+        out["mean"], out["updates"] = total / np.maximum(1, updates)[:, None], updates
+        return pa.table({"part": found["part"][:1], "share": pa.array([0], pa.int32()), "weights": [out.tobytes()]})
+
+    schema = "part int, share int, weights binary"
+    partial = texts.select(text_col).coalesce(LEARNERS).mapInArrow(learn, schema)
+    found = partial.groupBy("part", "share").applyInArrow(average, schema).groupBy("part").applyInArrow(average, schema).toArrow().sort_by("part")["weights"]
+    model = ContextModel(rows, sizes)
+    if len(found):
+        model.unpack(np.concatenate([np.frombuffer(x.as_buffer(), _WEIGHTS) for x in found]))
     return model
 
 
@@ -171,17 +236,18 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     Without training texts every token is unknown. Other columns are not read.
     """
     counts = stored(token_counts(training, text_col))
-    by_class = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("different")).toArrow()
-    sizes = np.full(CLASSES, SMOOTHING)
-    sizes[by_class["class"].to_numpy()] += by_class["n"].to_numpy() + SMOOTHING * by_class["different"].to_numpy()
-    total, different = int(by_class["n"].to_numpy().sum()), int(by_class["different"].to_numpy().sum())
+    by_group = counts.groupBy("group").agg(F.sum("n").alias("n"), F.count("*").alias("different")).toArrow()
+    sizes = np.full(CLASSES * CLASSES, SMOOTHING)
+    sizes[by_group["group"].to_numpy()] += by_group["n"].to_numpy() + SMOOTHING * by_group["different"].to_numpy()
+    total, different = int(by_group["n"].to_numpy().sum()), int(by_group["different"].to_numpy().sum())
     # The most frequent tokens go to every task; their number is bounded. All others are joined.
     frequent = counts.orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).select("token", "n").toArrow().sort_by("token")
-    shared = docs.sparkSession.sparkContext.broadcast((train_classes(training, text_col), np.log10(sizes), frequent["token"].to_numpy(), frequent["n"].to_numpy()))
+    model = train_contexts(training, weight_rows(total), sizes.reshape(CLASSES, CLASSES), text_col)
+    shared = docs.sparkSession.sparkContext.broadcast((model, np.log10(sizes), frequent["token"].to_numpy(), frequent["n"].to_numpy()))
     kind = docs.schema[id_col].dataType.simpleString()
     scored = stored(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-            _scorer(shared), f"id {kind}, n_tokens long, n_known long, own double, classes double, rare array<long>")
+            _scorer(shared), f"id {kind}, n_tokens long, n_known long, own double, contexts double, rare array<long>")
     ).withColumn("row", F.monotonically_increasing_id())
     rare = (
         scored.select("row", F.explode("rare").alias("token")).groupBy("row", "token").agg(F.count("*").alias("times"))
@@ -194,12 +260,12 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     own = F.col("own") + F.coalesce("rare_own", F.lit(0.0))
     return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (own - F.col("n_tokens") * float(np.log10(total + SMOOTHING * (different + 1)))).alias("base_score"), (own + F.col("classes")).alias("score"),
+        (own - F.col("n_tokens") * float(np.log10(total + SMOOTHING * (different + 1)))).alias("base_score"), (own + F.col("contexts")).alias("score"),
     )
 
 
 def _scorer(shared):
-    """Per text: what frequent tokens and the classes add to its score, and the tokens that are not frequent."""
+    """Per text: what frequent tokens and the contexts add to its score, and the tokens that are not frequent."""
 
     def score(batches):
         model, log_sizes, tokens, counts = shared.value
@@ -207,21 +273,21 @@ def _scorer(shared):
 
         def make(batch):
             for words in hashed_words(batch["text"]):
-                hashes, classes, first = tokens_of(words)
+                hashes, groups, first = tokens_of(words)
                 hashes = hashes.view(np.int64)
                 place = np.minimum(np.searchsorted(tokens, hashes), max(0, len(tokens) - 1))
                 known = tokens[place] == hashes if len(tokens) else np.zeros(len(hashes), bool)
                 own = np.zeros(len(hashes))
                 own[known] = log_counts[place[known]]
-                by_class = model.log10(*contexts(hashes.view(np.uint64), classes, first), classes) - log_sizes[classes]
+                by_context = model.log10(hashes.view(np.uint64), groups, first) - log_sizes[groups]
                 yield {
                     "id": batch["id"].slice(words.start_row, len(first) - 1), "n_tokens": np.diff(first), "n_known": np.add.reduceat(known.astype(np.int64), first[:-1]),
-                    "own": np.add.reduceat(own, first[:-1]), "classes": np.add.reduceat(by_class, first[:-1]),
+                    "own": np.add.reduceat(own, first[:-1]), "contexts": np.add.reduceat(by_context, first[:-1]),
                     "rare": list_array(hashes[~known], np.concatenate([[0], np.cumsum(~known)])[first]),
                 }
 
         for batch in batches:
-            columns = {"id": batch.schema.field("id").type, "n_tokens": pa.int64(), "n_known": pa.int64(), "own": pa.float64(), "classes": pa.float64(), "rare": pa.list_(pa.int64())}
+            columns = {"id": batch.schema.field("id").type, "n_tokens": pa.int64(), "n_known": pa.int64(), "own": pa.float64(), "contexts": pa.float64(), "rare": pa.list_(pa.int64())}
             yield from arrow_rows([batch], columns, make)
 
     return score

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from adtrail.llm.language_model import score_texts
+from adtrail.llm.language_model import score_texts, weight_rows
 from adtrail.llm.packing import WordTokenizer, best_fit, default_tokenizer, packed_sequences
 from adtrail.llm.vector_search import nearest_vectors
 
@@ -40,6 +40,18 @@ def test_model_beats_single_tokens_on_held_out_texts(spark):
     assert score_texts(docs.limit(3), docs.limit(0)).count() == 3
 
 
+def test_words_with_one_ending_depend_on_the_word_before(spark):
+    train = spark.createDataFrame([(i, "one cat two bat") for i in range(4000)], "doc_id long, text string")
+    asked = ["one cat", "one bat", "two bat", "two cat"]
+    rows = score_texts(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), train).collect()
+    gain = {asked[r.doc_id]: r.score - r.base_score for r in rows}
+    assert gain["one cat"] > gain["one bat"] + 0.05 and gain["two bat"] > gain["two cat"] + 0.05
+
+
+def test_weight_rows_grow_with_the_corpus():
+    assert weight_rows(0) < weight_rows(50_000_000) < weight_rows(200_000_000)
+
+
 def test_nearest_vectors_with_odd_rows(spark):
     rng = np.random.default_rng(5)
     vectors = {i: v.tolist() for i, v in enumerate(rng.normal(size=(900, 12)) * rng.uniform(0.5, 2, (900, 1)))}
