@@ -29,7 +29,9 @@ MERGED_GROUPS = 8
 NEARLY_FULL = 0.995
 # With more sequences than this share above what all tokens fill, pieces of full sequences are mixed too.
 SPARE_SEQUENCES = 0.01
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_500_000
+# Follows every word where many are tokenized as one text.
+MARK = "\x01"
 
 
 class WordTokenizer:
@@ -44,6 +46,7 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         normalizer = self._tokenizer.normalizer
         self._ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        self._mark = self._tokenizer.encode(MARK, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
@@ -52,13 +55,38 @@ class WordTokenizer:
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self._known) > CACHED_WORDS:
             self._forget()
-        # In small batches: what the tokenizer returns for a word takes far more memory than its ids.
-        ids = [x.ids for at in range(0, len(words), 4096) for x in self._tokenizer.encode_batch_fast(words[at : at + 4096], add_special_tokens=False)]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        ids, size = self._ids_of(words)
         first = len(self._ids) + np.cumsum(size) - size
-        self._ids = np.concatenate([self._ids, np.fromiter((t for x in ids for t in x), np.uint32, int(size.sum()))])
-        order = np.argsort(known := np.concatenate([self._known, hashes]))
-        self._known, self._first, self._size = known[order], np.concatenate([self._first, first])[order], np.concatenate([self._size, size])[order]
+        self._ids = np.concatenate([self._ids, ids])
+        order = np.argsort(hashes)
+        at = np.searchsorted(self._known, hashes[order])
+        self._known, self._first, self._size = (
+            np.insert(old, at, new[order]) for old, new in ((self._known, hashes), (self._first, first), (self._size, size))
+        )
+
+    def _ids_of(self, words: list[str], together: int = 256) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after another, and how many each has.
+
+        A text of many words takes the tokenizer about half the time of the same words alone. If
+        a word has the mark's id too, or the mark has not one id, they are tokenized alone.
+        """
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        groups = [words[at : at + together] for at in range(0, len(words), together)]
+        # In small batches: what the tokenizer returns for a word takes far more memory than its ids.
+        for at in range(0, len(groups), 16):
+            some = groups[at : at + 16]
+            texts = ["".join(f"{word} {MARK} " for word in group) for group in some]
+            for group, found in zip(some, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+                all_ids = np.array(found.ids, np.uint32)
+                is_mark = all_ids == self._mark[0] if len(self._mark) == 1 else np.zeros(len(all_ids), bool)
+                if np.count_nonzero(is_mark) == len(group):
+                    ids.append(all_ids[~is_mark])
+                    sizes.append(np.diff(np.flatnonzero(is_mark), prepend=-1) - 1)
+                else:
+                    alone = [x.ids for x in self._tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+                    ids += [np.array(x, np.uint32) for x in alone]
+                    sizes.append(np.fromiter(map(len, alone), np.int64, len(alone)))
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def _missing(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self._known):

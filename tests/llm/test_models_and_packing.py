@@ -142,3 +142,26 @@ def test_words_of_a_case_sensitive_tokenizer_keep_their_ids(tmp_path):
     tokenizer.save(str(tmp_path / "words.json"))
     found = [ids.tolist() for _, ids, _ in WordTokenizer(str(tmp_path / "words.json")).encode(pa.array(["the The THE cat", "The"]), end_id=1)]
     assert found == [[2, 3, 4, 5, 1, 3, 1]]
+
+
+def test_words_tokenized_together_have_the_ids_they_have_alone(monkeypatch):
+    from adtrail.llm import packing
+
+    tokenizer, calls = WordTokenizer(default_tokenizer()), []
+    encode = tokenizer._tokenizer.encode_batch_fast
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return encode(texts, **options)
+
+    monkeypatch.setattr(tokenizer, "_tokenizer", Counting())
+    # Made-up words, some with the mark itself, a combining accent or a character that has no id of its own.
+    plain = [f"it's{i}é," for i in range(600)]
+    odd = [packing.MARK, f"a{packing.MARK}b", "\u0301a", "\u200b", "ΑΣ", "\x00", *plain[:300]]
+    for words in (plain, odd, []):
+        calls.clear()
+        ids, sizes = tokenizer._ids_of(words)
+        assert words is not plain or sum(calls) == 3  # texts of many words
+        alone = [x.ids for x in encode(words, add_special_tokens=False)]
+        assert sizes.tolist() == [len(x) for x in alone] and ids.tolist() == [t for x in alone for t in x]
