@@ -17,7 +17,8 @@ a :class:`VersionedStore` and updates them together per batch:
 A batch touches only the visitor buckets of its visitors and the days whose
 groups can change: the old and new credited days of its visitors and the days
 of its spend. Only those partitions are rewritten; a day left without groups
-becomes empty.
+becomes empty. Rows are shuffled once per batch, to meet their visitor's state.
+The days of ``mart`` are then filtered from ``visitors``, which needs no join.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ from pyspark.sql import types as T
 
 from adtrail.config import DEFAULT_RULES, Rules
 from adtrail.operators.spend import SPEND_KEY
-from adtrail.operators.stored import split_by_keys
 from adtrail.operators.touch import UTM, matchable_leads, paid_visits
 from adtrail.plans.attribution import MART_COLUMNS
 from adtrail.plans.campaigns import campaign_performance_cost_once
@@ -56,13 +56,8 @@ VISITORS_SCHEMA = T.StructType([
     T.StructField("visit", VISIT_STRUCT),
     T.StructField("lead", LEAD_STRUCT),
 ])
-# What a batch writes besides: whether it changed the visitor, and then the state before.
-BEFORE_STRUCT = T.StructType([T.StructField("visit", VISIT_STRUCT), T.StructField("lead", LEAD_STRUCT)])
-UPDATED_SCHEMA = T.StructType([
-    *VISITORS_SCHEMA.fields,
-    T.StructField("changed", T.BooleanType()),
-    T.StructField("before", BEFORE_STRUCT),
-])
+# What a batch writes besides: the credited days, before and now, of a visitor that it changed.
+UPDATED_SCHEMA = T.StructType([*VISITORS_SCHEMA.fields, T.StructField("revised_days", T.ArrayType(T.StringType()))])
 MART_SCHEMA = T.StructType([
     T.StructField("visitor_id", T.StringType()),
     *VISIT_STRUCT.fields[1:],
@@ -93,9 +88,9 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def visitor_partials(sessions: DataFrame | None, leads: DataFrame | None,
-                     rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per visitor in the batch: the latest paid visit and the latest lead, as structs."""
+def visitor_rows(sessions: DataFrame | None, leads: DataFrame | None,
+                 rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The batch's paid visits and leads, each as the state of a visitor with nothing else."""
     parts = []
     if sessions is not None:
         v = paid_visits(sessions, rules.paid_mediums)
@@ -112,27 +107,22 @@ def visitor_partials(sessions: DataFrame | None, leads: DataFrame | None,
             .alias("lead")))
     if not parts:
         raise ValueError("a batch needs sessions or leads rows")
-    united = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return merge_visitors(united)
-
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
-def merge_visitors(rows: DataFrame) -> DataFrame:
-    """Combine visitor states: the later visit and the later lead win (idempotent)."""
-    return rows.groupBy("visitor_id").agg(F.max("visit").alias("visit"),
-                                          F.max("lead").alias("lead"))
 
+def update_visitors(old: DataFrame, rows: DataFrame) -> DataFrame:
+    """The visitors of both with their merged state, and the days that this revises (``UPDATED_SCHEMA``).
 
-def update_visitors(old: DataFrame, partials: DataFrame) -> DataFrame:
-    """The visitors of both with their merged state, and what the batch changed (``UPDATED_SCHEMA``).
-
-    Both states meet in one shuffle, so that no later step looks for the batch's visitors again.
+    The later visit and the later lead win. Stored states and new rows meet in one
+    shuffle, so that no other step looks for the batch's visitors.
     """
     stored = old.select("visitor_id", F.struct("visit", "lead").alias("before"))
-    both = (stored.unionByName(partials.select("visitor_id", "visit", "lead"), allowMissingColumns=True)
+    both = (stored.unionByName(rows, allowMissingColumns=True)
             .groupBy("visitor_id").agg(F.max("visit").alias("_visit"), F.max("lead").alias("_lead"), F.max("before").alias("before")))
     merged = both.withColumns({"visit": F.greatest("_visit", "before.visit"), "lead": F.greatest("_lead", "before.lead")})
     changed = ~(F.col("visit").eqNullSafe(F.col("before.visit")) & F.col("lead").eqNullSafe(F.col("before.lead")))
-    return merged.select("visitor_id", "visit", "lead", changed.alias("changed"), F.when(changed, F.col("before")).alias("before"))
+    days = F.array_compact(F.array(*[F.when(F.col(v).isNotNull(), _day_part(F.col(f"{v}.visit_date"))) for v in ("before.visit", "visit")]))
+    return merged.select("visitor_id", "visit", "lead", F.when(changed, days).alias("revised_days"))
 
 
 def mart_from_visitors(visitors: DataFrame) -> DataFrame:
@@ -197,23 +187,15 @@ class AttributionStore:
         has_visitors = sessions is not None or leads is not None
 
         if has_visitors:
-            partials = spark.read.parquet(write_run(
-                visitor_partials(sessions, leads, self.rules).withColumn(PART, self._bucket()),
-                f"{self.root}/staging/partials"))
-            touched = [r[0] for r in partials.select(PART).distinct().collect()]
-            old = store.read("visitors", VISITORS_SCHEMA, touched)
-            merged = update_visitors(old, partials)
+            rows = visitor_rows(sessions, leads, self.rules)
+            touched = [r[0] for r in rows.select(self._bucket().alias(PART)).distinct().collect()]
+            merged = update_visitors(store.read("visitors", VISITORS_SCHEMA, touched), rows)
             staged.append(store.stage("visitors", merged.withColumn(PART, self._bucket()),
                                       touched))
-            new = spark.read.schema(UPDATED_SCHEMA).parquet(staged[-1].path).where("changed")
-            moved = new.where("before.visit is not null").select(F.col("visitor_id").alias("_id"))
-            old_rows = mart_from_visitors(new.select("visitor_id", "before.visit", "before.lead"))
-            new_rows = mart_from_visitors(new)
-            changed_days |= {r[0] for r in old_rows.select(_day_part(F.col("visit_date")))
-                             .unionByName(new_rows.select(_day_part(F.col("visit_date"))))
-                             .distinct().collect()}
-        else:
-            moved, new_rows = None, None
+            if not set(staged[-1].present) <= set(touched):
+                raise RuntimeError(f"the rows of batch {batch} changed while they were merged")
+            updated = spark.read.schema(UPDATED_SCHEMA).parquet(staged[-1].path)
+            changed_days |= {r[0] for r in updated.select(F.explode("revised_days")).distinct().collect()}
 
         if spend_rows:
             batch_spend = (spend_rows[0] if len(spend_rows) == 1
@@ -232,10 +214,9 @@ class AttributionStore:
 
         days = sorted(changed_days)
         if has_visitors:
-            current_mart = store.read("mart", MART_SCHEMA, days)
-            doubtful, kept_mart = split_by_keys(current_mart, F.xxhash64("visitor_id"), moved.select(F.xxhash64("_id")))
-            stayed = doubtful.join(moved, doubtful["visitor_id"].eqNullSafe(moved["_id"]), "left_anti")
-            day_mart = kept_mart.unionByName(stayed).unionByName(new_rows)
+            others = store.read("visitors", VISITORS_SCHEMA, sorted(set(store.current("visitors")) - set(touched)))
+            visitors = updated.select(*VISITORS_SCHEMA.fieldNames()).unionByName(others)
+            day_mart = mart_from_visitors(visitors).where(_day_part(F.col("visit_date")).isin(days))
             staged.append(store.stage("mart", day_mart.withColumn(
                 PART, _day_part(F.col("visit_date"))), days))
             day_mart = spark.read.schema(MART_SCHEMA).parquet(staged[-1].path).drop(PART)

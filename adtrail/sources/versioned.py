@@ -122,7 +122,7 @@ class VersionedStore:
     def stage(self, table: str, df: DataFrame, replaces: list[str]) -> Staged:
         """Write ``df`` (with a ``_part`` column) as the new content of ``replaces``."""
         path = f"{self.root}/data/{table}/run={new_run_id()}"
-        df.write.mode("errorifexists").partitionBy(PART).parquet(path)
+        df.write.mode("errorifexists").partitionBy(PART).parquet(path, compression="zstd")
         folder = self._Path(path)
         present = []
         if self._fs.exists(folder):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -118,3 +119,27 @@ def test_repeats_rewrite_no_day_of_the_report(spark):
     store.apply("again", t.sessions, t.leads)
     assert store.store.commits()[-1]["tables"]["report"]["replaces"] == []
     assert_same_rows(rows(store.report()), rows(expected(t)[1]))
+
+
+def test_a_batch_of_visits_and_leads_writes_nothing_but_the_stored_tables(spark):
+    t = small_tables(spark)
+    root = tempfile.mkdtemp(prefix="adtrail-inc-")
+    store = AttributionStore(spark, root, buckets=4)
+    store.apply("visits", t.sessions, None)
+    store.apply("leads", None, t.leads)
+    assert sorted(os.listdir(root)) == ["_commits", "data"]
+    assert_same_rows(rows(store.mart()), rows(expected(t)[0]))
+
+
+def test_days_are_rewritten_with_the_visitors_of_untouched_buckets(spark):
+    """Made-up visitors, all credited on one day, of whom the second batch brings one."""
+    store = AttributionStore(spark, tempfile.mkdtemp(prefix="adtrail-inc-"), buckets=8)
+    visits = spark.createDataFrame(
+        [(f"v{i}", "2023-06-10 09:00:00", "vk", "cpc", "spring") for i in range(20)],
+        "visitor_id string, visit_date string, source string, medium string, campaign string"
+    ).withColumn("visit_date", F.to_timestamp_ntz("visit_date"))
+    store.apply("all", visits)
+    store.apply("one later", visits.where("visitor_id = 'v3'").withColumn("visit_date", F.expr("visit_date + interval 1 hour")))
+    assert len(store.store.commits()[-1]["tables"]["visitors"]["replaces"]) == 1
+    assert sorted((r.visitor_id, r.visit_date.hour) for r in store.mart().collect()) == sorted((f"v{i}", 10 if i == 3 else 9) for i in range(20))
+    assert [r.visitors_count for r in store.report().collect()] == [20]
